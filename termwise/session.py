@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "termwise") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, app: str = "termwise", driver_memory: str = "12g"
+) -> SparkSession:
     """A local session with the settings the jobs are tuned for.
 
     On a cluster, build the session with the cluster's own settings instead;
@@ -19,6 +21,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.sql.adaptive.enabled", "true")
@@ -49,3 +53,11 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work folder for one run's output."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the work folder and read
+    it back: cuts the lineage and gives the planner the real size."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
