@@ -231,9 +231,7 @@ def build_index(
     _write(norms_table(weights), f"{location}/norms")
     _write(stats_table(documents, terms, dictionary), f"{location}/stats")
     meta = dict(settings.to_json(), sources=sorted(sources or []), build=location.rsplit("/", 1)[-1])
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "settings string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(f"{location}/settings")
+    write_settings(spark, location, meta)
     return SavedIndex(spark, location, settings)
 
 
@@ -259,27 +257,40 @@ def find_index(spark: SparkSession, base: str) -> SavedIndex | None:
     return SavedIndex(spark, location, AnalysisSettings(meta["folder"], meta["stemming"]))
 
 
+def reuse_or_build(spark: SparkSession, key_parts: list[str], build) -> SavedIndex:
+    """Return the complete saved build for ``key_parts``, or call
+    ``build(location)`` to write a new one.
+
+    Builds live under the shared work folder, keyed by their inputs and
+    settings; each build writes into a folder of its own and is only used
+    once its settings marker exists.
+    """
+    base = f"{work_dir(spark)}/termwise-index/{_digest(key_parts)}"
+    found = find_index(spark, base)
+    if found is not None:
+        return found
+    stamp = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
+    return build(f"{base}/build-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def write_settings(spark: SparkSession, location: str, meta: dict) -> None:
+    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "settings string").coalesce(1).write.mode(
+        "errorifexists"
+    ).text(f"{location}/settings")
+
+
 def open_index(
     spark: SparkSession,
     corpus_files: DataFrame,
     stop_words: DataFrame,
     settings: AnalysisSettings = AnalysisSettings(),
 ) -> SavedIndex:
-    """Reuse the saved index of these inputs and settings, or build it.
-
-    Builds live under the shared work folder, keyed by the input files and
-    the settings; each build writes into a folder of its own and is only
-    used once its settings marker exists.
-    """
+    """Reuse the saved index of these inputs and settings, or build it."""
     sources = sorted(corpus_files.inputFiles()) + sorted(stop_words.inputFiles())
-    key = _digest(sources + [json.dumps(settings.to_json(), sort_keys=True)])
-    base = f"{work_dir(spark)}/termwise-index/{key}"
-    found = find_index(spark, base)
-    if found is not None:
-        return found
-    stamp = f"{spark.range(1).select(F.date_format(F.current_timestamp(), 'yyyyMMddHHmmssSSS')).first()[0]}"
-    location = f"{base}/build-{stamp}-{uuid.uuid4().hex[:8]}"
-    return build_index(spark, corpus_files, stop_words, location, settings, sources)
+    key = sources + [json.dumps(settings.to_json(), sort_keys=True)]
+    return reuse_or_build(
+        spark, key, lambda location: build_index(spark, corpus_files, stop_words, location, settings, sources)
+    )
 
 
 def load_index(spark: SparkSession, location: str) -> SavedIndex:
