@@ -39,7 +39,11 @@ def requested_k(top_k: Column | str = "top_k") -> Column:
 
 
 def query_keys(requests: DataFrame) -> DataFrame:
-    """Distinct query texts as ``(qkey, text)``; work is shared per text."""
-    return requests.select(F.col("query_text").alias("qkey")).filter(F.col("qkey").isNotNull()).distinct().select(
-        "qkey", F.col("qkey").alias("text")
-    )
+    """Distinct query texts as ``(qkey, text)`` with a compact ``bigint`` key.
+
+    Work is shared per text, and the key (not the text, which may run to
+    hundreds of words) is what the scoring joins and aggregations carry.
+    Materialise the result: the ids are only stable once written.
+    """
+    texts = requests.select(F.col("query_text").alias("text")).filter(F.col("text").isNotNull()).distinct()
+    return texts.select(F.monotonically_increasing_id().alias("qkey"), "text")

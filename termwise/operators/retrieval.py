@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.text import tokens_of_text
 from termwise.operators.analysis import drop_stop_words, identity_dictionary, stem_dictionary
+from termwise.operators.sizing import is_small
 from termwise.session import materialize
 
 # Score precision at which two scores count as tied (then doc_id decides).
@@ -92,21 +93,38 @@ def answerable_terms(q_terms: DataFrame, terms: DataFrame, key: str = "qkey", ig
     return q_terms.join(ok, key, "left_semi")
 
 
+# Number of slices a term's postings are cut into when the query side is
+# too large to broadcast: the output of a common term (every query holding
+# it times every document holding it) is then spread over this many tasks.
+POSTING_SLICES = 32
+
+
 def matches(q_weighted: DataFrame, weights: DataFrame, key: str = "qkey") -> DataFrame:
-    """One row per (query, document, shared term) with both weights."""
-    return q_weighted.join(weights.select("doc_id", "term", F.col("weight").alias("d_weight")), "term").select(
-        key, "doc_id", "term", "q_weight", "d_weight"
-    )
+    """One row per (query, document, shared term) with both weights.
+
+    The join output is far larger than either input (a common term pairs
+    every query holding it with every document holding it).  When the
+    query side is provably small it is broadcast, so the work follows the
+    index's partitions.  Otherwise both sides are shuffled on
+    ``(term, slice)``: postings are cut into slices by document and each
+    query term is copied to every slice, so no single task produces a hot
+    term's whole output.
+    """
+    d = weights.select("doc_id", "term", F.col("weight").alias("d_weight"))
+    q = q_weighted.select(key, "term", "q_weight")
+    if is_small(q):
+        joined = d.join(F.broadcast(q), "term")
+    else:
+        sliced_d = d.withColumn("_slice", F.pmod(F.xxhash64("doc_id"), F.lit(POSTING_SLICES)))
+        sliced_q = q.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(POSTING_SLICES - 1))))
+        joined = sliced_d.join(sliced_q, ["term", "_slice"])
+    return joined.select(key, "doc_id", "term", "q_weight", "d_weight")
 
 
 def candidates(q_terms: DataFrame, weights: DataFrame, key: str = "qkey") -> DataFrame:
     """Documents holding any query term, with the number of terms shared."""
-    return (
-        q_terms.select(key, "term")
-        .join(weights.select("doc_id", "term"), "term")
-        .groupBy(key, "doc_id")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
+    q = q_terms.select(key, "term", F.lit(1.0).alias("q_weight"))
+    return matches(q, weights, key).groupBy(key, "doc_id").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def overlap_scores(q_weighted: DataFrame, weights: DataFrame, key: str = "qkey") -> DataFrame:

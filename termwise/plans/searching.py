@@ -32,16 +32,22 @@ class RequestBatch:
     def __init__(self, index: SavedIndex, requests: DataFrame):
         self.index = index
         self.requests = rq.dedupe_requests(requests)
-        self.keys = rq.query_keys(self.requests)
+        self.keys = materialize(rq.query_keys(self.requests), "query-keys")
         self.term_counts = materialize(
             rt.query_term_counts(self.keys, index.stop_words, index.settings.stemming), "query-terms"
         )
 
+    @property
+    def keyed_requests(self) -> DataFrame:
+        """The requests with the key of their text (NULL for NULL text)."""
+        keys = self.keys.select("qkey", F.col("text").alias("query_text"))
+        return self.requests.join(keys, "query_text", "left")
+
     @property
     def by_request(self) -> DataFrame:
         """``(query_id, qkey)`` for every request with non-NULL text."""
-        return self.requests.filter(F.col("query_text").isNotNull()).select(
-            F.col("request_id").alias("query_id"), F.col("query_text").alias("qkey")
+        return self.keyed_requests.filter(F.col("qkey").isNotNull()).select(
+            F.col("request_id").alias("query_id"), "qkey"
         )
 
     def per_request(self, per_text: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ class RequestBatch:
         """Per request: distinct terms, unknown terms, answerable."""
         per_text = rt.answerability(self.term_counts, self.index.terms)
         return (
-            self.requests.select(F.col("request_id").alias("query_id"), F.col("query_text").alias("qkey"))
+            self.keyed_requests.select(F.col("request_id").alias("query_id"), "qkey")
             .join(per_text, "qkey", "left")
             .select(
                 "query_id",
@@ -78,8 +84,8 @@ class RequestBatch:
 
     def answers(self) -> DataFrame:
         """Each request answered to its own depth (``top_k``, default 5)."""
-        asked = self.requests.select(
-            F.col("request_id").alias("query_id"), F.col("query_text").alias("qkey"), rq.requested_k().alias("k")
+        asked = self.keyed_requests.select(
+            F.col("request_id").alias("query_id"), "qkey", rq.requested_k().alias("k")
         ).filter(F.col("k").isNotNull() & F.col("qkey").isNotNull())
         deepest = asked.agg(F.max("k")).first()[0] or rt.DEFAULT_K
         top = rt.rank_top_k(self.overlap_scores(), int(deepest), ascending=True)
@@ -257,7 +263,7 @@ def popular_queries(spark: SparkSession, tables_dir: str, n: int = 100) -> DataF
 def query_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
     per_text = b.term_counts.groupBy("qkey").agg(F.sum("qn").cast("bigint").alias("terms"))
-    per_req = b.requests.select(F.col("query_text").alias("qkey")).join(per_text, "qkey", "left")
+    per_req = b.keyed_requests.select("qkey").join(per_text, "qkey", "left")
     return per_req.groupBy(F.coalesce("terms", F.lit(0)).cast("bigint").alias("terms")).agg(
         F.count(F.lit(1)).alias("requests")
     )
@@ -272,7 +278,7 @@ def query_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("terms"), F.count(F.when(F.col("df") > 0, 1)).alias("known"))
     )
     per_text = toks.join(known, "qkey", "left")
-    out = b.requests.select(F.col("request_id"), F.col("query_text").alias("qkey")).join(per_text, "qkey", "left")
+    out = b.keyed_requests.select("request_id", "qkey").join(per_text, "qkey", "left")
     terms = F.coalesce("terms", F.lit(0)).cast("bigint")
     return out.select(
         "request_id",
@@ -310,9 +316,7 @@ def top_documents_served(spark: SparkSession, tables_dir: str, n: int = 100) ->
 def unknown_query_terms(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     b = _batch(spark, tables_dir)
     unknown = rt.with_df(b.term_counts, b.index.terms).filter(F.col("df") == 0).select("qkey", "term")
-    per_text = b.requests.filter(F.col("query_text").isNotNull()).groupBy(F.col("query_text").alias("qkey")).agg(
-        F.count(F.lit(1)).alias("_r")
-    )
+    per_text = b.by_request.groupBy("qkey").agg(F.count(F.lit(1)).alias("_r"))
     per_term = unknown.join(per_text, "qkey").groupBy("term").agg(F.sum("_r").cast("bigint").alias("requests"))
     w = Window.orderBy(F.col("requests").desc(), F.col("term").asc())
     return (
