@@ -243,3 +243,29 @@ def export_corpus_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = write_json_lines(clean_documents(spark, tables_dir), target, TERMS_SCHEMA)
     log.info("cleaned corpus exported to %s", target)
     return out
+
+
+# --- reference SQL --------------------------------------------------------------
+# Plain SQL statements of what some of the jobs above return, over the input
+# tables registered as views under their names; the tests compare each job
+# with its statement.
+
+CORPUS_SCAN_SQL = """
+SELECT file_name AS doc_id, content, octet_length(content) AS size_bytes FROM corpus_files
+WHERE path = 'corpus/' || file_name AND ends_with(file_name, '.txt') AND content IS NOT NULL
+"""
+
+SCAN_QUARANTINE_SQL = """
+WITH under AS (SELECT * FROM corpus_files WHERE starts_with(path, 'corpus/')),
+classified AS (
+    SELECT path, file_name,
+        CASE WHEN path <> 'corpus/' || file_name OR contains(file_name, '/') THEN 'subfolder'
+             WHEN NOT ends_with(file_name, '.txt') THEN 'suffix'
+             WHEN content IS NULL THEN 'unreadable' END AS reason
+    FROM under)
+SELECT * FROM classified WHERE reason IS NOT NULL
+"""
+
+STOP_WORD_LIST_SQL = r"""
+SELECT DISTINCT lower(regexp_replace(word, '^\s+|\s+$', '', 'g')) AS word FROM stop_words
+"""

@@ -322,3 +322,34 @@ def unknown_query_terms(spark: SparkSession, tables_dir: str, n: int = 100) -> D
     return (
         per_term.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select("rank", "term", "requests")
     )
+
+
+# --- reference SQL --------------------------------------------------------------
+# Plain SQL statements of what some of the jobs above return, over the input
+# tables registered as views under their names; the tests compare each job
+# with its statement.
+
+REQUEST_DEDUP_SQL = "SELECT DISTINCT request_id, query_text, top_k, submitted_at FROM search_requests"
+
+_WHITE_SPACE_RE2 = r"[\t\n\x0B\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+POPULAR_QUERIES_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM search_requests),
+t AS (
+    SELECT regexp_replace(regexp_replace(lower(query_text), '{_WHITE_SPACE_RE2}', ' ', 'g'), '^ | $', '', 'g') AS text,
+        submitted_at
+    FROM r WHERE query_text IS NOT NULL),
+per_text AS (
+    SELECT text, count(*) AS requests, min(submitted_at) AS first_seen, max(submitted_at) AS last_seen
+    FROM t WHERE text <> '' GROUP BY text),
+ranked AS (SELECT *, row_number() OVER (ORDER BY requests DESC, text ASC) AS rank FROM per_text)
+SELECT rank, text, requests, first_seen, last_seen FROM ranked WHERE rank <= 100
+"""
+
+QUERY_LENGTH_DISTRIBUTION_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM search_requests),
+s AS (SELECT DISTINCT lower(regexp_replace(word, '^\s+|\s+$', '', 'g')) AS w FROM stop_words),
+t AS (SELECT request_id, unnest(regexp_extract_all(query_text, '[A-Za-z0-9_]+')) AS tok FROM r),
+k AS (SELECT request_id, count(*) AS n FROM t WHERE lower(tok) NOT IN (SELECT w FROM s) GROUP BY request_id)
+SELECT coalesce(k.n, 0) AS terms, count(*) AS requests FROM r LEFT JOIN k USING (request_id) GROUP BY 1
+"""
