@@ -10,7 +10,8 @@ one build folder:
 ``documents``      ``(doc_id, size_bytes, tokens, stop_tokens, length)``
 ``dictionary``     ``(token, term)`` for every distinct surviving token
 ``counts``         ``(doc_id, term, n, length)``
-``terms``          ``(term, df, cf, idf)`` with ``idf = log10(1 + N / df)``
+``quarantine``     listed files under the folder that are not documents, with why
+``terms``          ``(term, df, cf, idf, n_docs)`` with ``idf = log10(1 + N / df)``
 ``weights``        ``(doc_id, term, n, weight)``, ``weight = n / length * idf``
 ``norms``          ``(doc_id, norm)``: Euclidean length of each TF-IDF vector
 ``stats``          one row of corpus totals
@@ -41,9 +42,12 @@ from termwise.operators.analysis import (
     stop_word_set,
 )
 from termwise.session import work_dir
-from termwise.sources.corpus import DEFAULT_FOLDER, normalize_folder, require_folder, scan_corpus
+from termwise.sources.corpus import DEFAULT_FOLDER, normalize_folder, require_folder, scan_corpus, scan_quarantine
 
 STEMMER_NAME = "english-snowball-porter2"
+# Layout version of a build folder; part of the reuse key, so builds written
+# by an older layout are never mistaken for current ones.
+INDEX_FORMAT = 2
 INDEX_TABLES = (
     "stop_words",
     "token_counts",
@@ -175,9 +179,16 @@ def term_counts_table(kept: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def terms_table(counts: DataFrame, n_docs) -> DataFrame:
-    """``(term, df, cf, idf)``; ``n_docs`` is a column holding ``N``."""
+    """``(term, df, cf, idf, n_docs)``; ``n_docs`` is a column holding ``N``."""
     agg = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("n").cast("bigint").alias("cf"))
-    return agg.withColumn("idf", F.log10(F.lit(1.0) + n_docs / F.col("df")))
+    return with_idf(agg, n_docs)
+
+
+def with_idf(terms: DataFrame, n_docs) -> DataFrame:
+    """Add ``idf`` and ``N`` (as ``n_docs``) to a ``(term, df, ...)`` table."""
+    return terms.withColumn("idf", F.log10(F.lit(1.0) + n_docs / F.col("df"))).withColumn(
+        "n_docs", n_docs.cast("bigint")
+    )
 
 
 def weights_table(counts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -217,6 +228,7 @@ def build_index(
     folder = normalize_folder(settings.folder)
     require_folder(corpus_files, folder)
     docs = scan_corpus(corpus_files, folder, check_folder=False)
+    _write(scan_quarantine(corpus_files, folder), f"{location}/quarantine")
 
     stop = _write(stop_word_set(stop_words), f"{location}/stop_words")
     token_counts = _write(token_count_rows(docs, stop), f"{location}/token_counts")
@@ -265,7 +277,7 @@ def reuse_or_build(spark: SparkSession, key_parts: list[str], build) -> SavedInd
     settings; each build writes into a folder of its own and is only used
     once its settings marker exists.
     """
-    base = f"{work_dir(spark)}/termwise-index/{_digest(key_parts)}"
+    base = f"{work_dir(spark)}/termwise-index/{_digest([f'format={INDEX_FORMAT}', *key_parts])}"
     found = find_index(spark, base)
     if found is not None:
         return found
