@@ -34,7 +34,9 @@ def query_tokens(queries: DataFrame, key: str = "qkey", text: str = "text") -> D
     return queries.select(key, F.posexplode(tokens_of_text(text)).alias("pos", "token"))
 
 
-def query_term_counts(queries: DataFrame, stop_set: DataFrame, stemming: bool = True, key: str = "qkey") -> DataFrame:
+def query_term_counts(
+    queries: DataFrame, stop_set: DataFrame, stemming: bool = True, key: str = "qkey", scratch: str | None = None
+) -> DataFrame:
     """``(key, term, qn)``: analysed query terms with their counts (double).
 
     ``queries`` has columns ``key`` and ``text``; NULL text gives no terms.
@@ -43,7 +45,7 @@ def query_term_counts(queries: DataFrame, stop_set: DataFrame, stemming: bool =
     make_dict = stem_dictionary if stemming else identity_dictionary
     # Written out first: the stemmer is a long chain of projections that
     # filters on ``term`` must not be pushed through.
-    dictionary = materialize(make_dict(kept), "query-dictionary")
+    dictionary = materialize(make_dict(kept), "query-dictionary", scratch)
     return (
         kept.join(dictionary, "token")
         .groupBy(key, "term")

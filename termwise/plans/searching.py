@@ -29,12 +29,14 @@ RANKED = ["query_id", "rank", "doc_id", "score"]
 class RequestBatch:
     """The de-duplicated request log and its per-text analysis against one index."""
 
-    def __init__(self, index: SavedIndex, requests: DataFrame):
+    def __init__(self, index: SavedIndex, requests: DataFrame, scratch: str | None = None):
         self.index = index
         self.requests = rq.dedupe_requests(requests)
-        self.keys = materialize(rq.query_keys(self.requests), "query-keys")
+        self.keys = materialize(rq.query_keys(self.requests), "query-keys", scratch)
         self.term_counts = materialize(
-            rt.query_term_counts(self.keys, index.stop_words, index.settings.stemming), "query-terms"
+            rt.query_term_counts(self.keys, index.stop_words, index.settings.stemming, scratch=scratch),
+            "query-terms",
+            scratch,
         )
 
     @property

@@ -55,9 +55,19 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the work folder and read
-    it back: cuts the lineage and gives the planner the real size."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+def materialize(df: DataFrame, name: str, under: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet and read it back: cuts the lineage and gives
+    the planner the real size.
+
+    By default the table goes to a new folder under the work folder.  With
+    ``under`` (a folder the caller owns, such as one micro-batch's scratch
+    folder) it goes to ``under/name``, replacing what an earlier attempt of
+    the same step wrote there.
+    """
+    if under is None:
+        path = fresh_dir(df.sparkSession, name)
+        df.write.parquet(path)
+    else:
+        path = f"{under.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

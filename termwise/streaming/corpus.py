@@ -133,8 +133,9 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
     home = stream_home(spark, "document-frequency", tables_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        scratch = f"{home}/scratch/batch_id={batch_id}"
         latest = latest_per_path(valid_events(dedupe_changes(batch)))
-        latest = materialize(latest, "df-stream-events")
+        latest = materialize(latest, "events", scratch)
         if latest.isEmpty():
             return
         paths = latest.select("path")
@@ -171,7 +172,7 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
         )
         kept = kept_token_counts(token_count_rows(fresh, idx.stop_words))
         unseen = kept.join(idx.dictionary, "token", "left_anti")
-        dictionary = idx.dictionary.unionByName(materialize(stem_dictionary(unseen), "df-stream-dictionary"))
+        dictionary = idx.dictionary.unionByName(materialize(stem_dictionary(unseen), "dictionary", scratch))
         new_terms = kept.join(dictionary, "token").groupBy(F.col("doc_id").alias("path")).agg(
             F.collect_set("term").alias("new_terms")
         )
@@ -190,7 +191,7 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
             .otherwise(F.array().cast("array<string>"))
             .alias("terms"),
         )
-        changed = materialize(changed, "df-stream-changed")
+        changed = materialize(changed, "changed", scratch)
         changed.select("path", "stamp_at", "stamp_id", "counted", "terms").write.mode("overwrite").parquet(
             f"{home}/docs/batch_id={batch_id}"
         )
