@@ -7,8 +7,11 @@ joined back to the requests at the end.  ``query_id`` is the request id.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from termwise.operators import requests as rq
 from termwise.operators import retrieval as rt
 from termwise.plans.index import SavedIndex
 from termwise.plans.indexing import corpus_index
-from termwise.session import fresh_dir, materialize
+from termwise.session import fresh_dir, materialize, work_dir
 from termwise.sources import tables
 
 log = logging.getLogger(__name__)
@@ -27,11 +30,21 @@ RANKED = ["query_id", "rank", "doc_id", "score"]
 
 
 class RequestBatch:
-    """The de-duplicated request log and its per-text analysis against one index."""
+    """The de-duplicated request log and its per-text analysis against one index.
+
+    The analysis (text keys and term counts) is written once and read back.
+    For a log read from files it is saved under the work folder, keyed by
+    the index build and the log's files, and reused by later jobs over the
+    same log; otherwise it goes to ``scratch`` (or a new folder).
+    """
 
     def __init__(self, index: SavedIndex, requests: DataFrame, scratch: str | None = None):
         self.index = index
         self.requests = rq.dedupe_requests(requests)
+        saved = None if scratch is not None else _saved_analysis(index, requests)
+        if saved is not None:
+            self.keys, self.term_counts = saved
+            return
         self.keys = materialize(rq.query_keys(self.requests), "query-keys", scratch)
         self.term_counts = materialize(
             rt.query_term_counts(self.keys, index.stop_words, index.settings.stemming, scratch=scratch),
@@ -108,6 +121,34 @@ class RequestBatch:
         ).filter(F.col("reason").isNotNull())
 
 
+def _saved_analysis(index: SavedIndex, requests: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """Saved ``(keys, term_counts)`` of a file-backed request log, built on
+    first use; None when the log is not read from files (e.g. a stream)."""
+    if requests.isStreaming:
+        return None
+    try:
+        files = sorted(requests.inputFiles())
+    except Exception:
+        return None
+    if not files:
+        return None
+    spark = requests.sparkSession
+    digest = hashlib.sha1("\n".join([index.location, *files]).encode("utf-8")).hexdigest()[:16]
+    base = f"{work_dir(spark)}/termwise-queries/{digest}"
+    try:
+        done = spark.read.text(f"{base}/*/_complete").select(F.col("_metadata.file_path").alias("f")).collect()
+    except AnalysisException:
+        done = []
+    if done:
+        folder = max(r["f"] for r in done).rsplit("/_complete/", 1)[0]
+    else:
+        folder = f"{base}/build-{uuid.uuid4().hex[:12]}"
+        keys = materialize(rq.query_keys(rq.dedupe_requests(requests)), "keys", folder)
+        materialize(rt.query_term_counts(keys, index.stop_words, index.settings.stemming, scratch=folder), "terms", folder)
+        spark.createDataFrame([("ok",)], "v string").coalesce(1).write.text(f"{folder}/_complete")
+    return spark.read.parquet(f"{folder}/keys"), spark.read.parquet(f"{folder}/terms")
+
+
 def _batch(spark: SparkSession, tables_dir: str) -> RequestBatch:
     return RequestBatch(corpus_index(spark, tables_dir), tables.search_requests(spark, tables_dir))
 
