@@ -154,7 +154,8 @@ def cosine_scores(q_weighted: DataFrame, weights: DataFrame, norms: DataFrame, k
         F.sum(F.col("q_weight") * F.col("d_weight")).alias("_dot")
     )
     scored = dots.join(query_norms(q_weighted, key), key).join(norms, "doc_id")
-    score = F.try_divide(F.col("_dot"), F.col("qnorm") * F.col("norm"))
+    # A cosine cannot exceed 1; rounding can push equal directions just past it.
+    score = F.least(F.try_divide(F.col("_dot"), F.col("qnorm") * F.col("norm")), F.lit(1.0))
     return scored.select(key, "doc_id", score.alias("score"))
 
 

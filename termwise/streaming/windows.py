@@ -39,12 +39,12 @@ def hourly_request_counts_stream(spark: SparkSession, tables_dir: str) -> DataFr
     state = _open_windows(spark, f"{home}/cp")
     if state is None:
         return closed
+    # The aggregation state holds one count buffer per open window.
+    count_field = state.schema["value"].dataType.fieldNames()[0]
     still_open = state.select(
         F.col("key.window.start").alias("window_start"),
         F.col("key.window.end").alias("window_end"),
-        F.col("value.count").cast("bigint").alias("requests")
-        if "count" in state.schema["value"].dataType.fieldNames()
-        else F.col("value").getItem(state.schema["value"].dataType.fieldNames()[0]).cast("bigint").alias("requests"),
+        F.col("value").getField(count_field).cast("bigint").alias("requests"),
     )
     return closed.unionByName(still_open.join(closed.select("window_start"), "window_start", "left_anti"))
 
