@@ -118,94 +118,127 @@ def _is_document(path: Column, folder: str) -> Column:
     return path.startswith(folder) & ~rest.contains("/") & rest.endswith(".txt")
 
 
+def _no_terms() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _terms_of_puts(latest: DataFrame, idx, folder: str, scratch: str) -> DataFrame:
+    """``(path, new_terms)``: distinct terms of the new content of puts to
+    corpus documents, analysed with the saved index's settings."""
+    fresh = latest.filter((F.col("op") == "put") & _is_document(F.col("path"), folder)).select(
+        F.col("path").alias("doc_id"), "content", F.length("content").cast("bigint").alias("size_bytes")
+    )
+    kept = kept_token_counts(token_count_rows(fresh, idx.stop_words))
+    unseen = kept.join(idx.dictionary, "token", "left_anti")
+    dictionary = idx.dictionary.unionByName(materialize(stem_dictionary(unseen), "dictionary", scratch))
+    return kept.join(dictionary, "token").groupBy(F.col("doc_id").alias("path")).agg(
+        F.collect_set("term").alias("new_terms")
+    )
+
+
+def _listed_state(idx, paths: DataFrame, folder: str) -> DataFrame:
+    """State of paths as the listing left them: term sets from the index."""
+    listed = (
+        idx.counts.select(F.concat(F.lit(folder), F.col("doc_id")).alias("path"), "term")
+        .join(paths, "path", "left_semi")
+        .groupBy("path")
+        .agg(F.collect_list("term").alias("terms"))
+    )
+    return (
+        idx.documents.select(F.concat(F.lit(folder), F.col("doc_id")).alias("path"))
+        .join(paths, "path", "left_semi")
+        .join(listed, "path", "left")
+        .select(
+            "path",
+            F.lit(None).cast("timestamp").alias("stamp_at"),
+            F.lit(None).cast("bigint").alias("stamp_id"),
+            F.lit(True).alias("counted"),
+            F.coalesce("terms", _no_terms()).alias("terms"),
+        )
+    )
+
+
 def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequencies kept current from the change feed.
 
-    State is a log of per-document term sets (``docs/batch_id=b``): the
-    state before batch ``b`` is the latest entry per path among earlier
-    batches, else the saved index of the listing.  Each batch logs the new
-    term sets of the documents it changes and the df changes they cause
-    (``delta/batch_id=b``); a replayed batch recomputes the same two
-    folders.  The result is the listing's df plus all logged changes.
+    State is a table of per-document term sets, in hash buckets of ``path``,
+    holding only documents the feed has touched (others keep the state the
+    saved index of the listing gives them).  A micro-batch reads only the
+    buckets its events touch, logs the df changes it causes
+    (``delta/batch_id=b``), then rewrites those buckets.  Each state row also
+    keeps its previous version and the id of the batch that wrote it, so a
+    batch replayed after a failure (even one that had rewritten some
+    buckets) recovers the state it started from and logs the same changes.
+    The result is the listing's df plus all logged changes.
     """
     idx = corpus_index(spark, tables_dir)
     folder = normalize_folder(idx.settings.folder)
     home = stream_home(spark, "document-frequency", tables_dir)
+    table = f"{home}/state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         scratch = f"{home}/scratch/batch_id={batch_id}"
-        latest = latest_per_path(valid_events(dedupe_changes(batch)))
+        latest = latest_per_path(valid_events(dedupe_changes(batch))).withColumn("bucket", _bucket(F.col("path")))
         latest = materialize(latest, "events", scratch)
-        if latest.isEmpty():
+        buckets = [r[0] for r in latest.select("bucket").distinct().collect()]
+        if not buckets:
             return
         paths = latest.select("path")
         try:
-            log = spark.read.parquet(f"{home}/docs").filter(F.col("batch_id") < batch_id).join(paths, "path", "left_semi")
-            logged = log.groupBy("path").agg(F.max(F.struct("stamp_at", "stamp_id", "counted", "terms")).alias("_s")).select(
-                "path", "_s.*"
-            )
+            current = spark.read.parquet(table).filter(F.col("bucket").isin(buckets))
+            current = materialize(current, "current", scratch)
         except Exception:
-            logged = None
-        listed = (
-            idx.counts.select(F.concat(F.lit(folder), F.col("doc_id")).alias("path"), "term")
-            .join(paths, "path", "left_semi")
-            .groupBy("path")
-            .agg(F.collect_list("term").alias("terms"))
-        )
-        listed_docs = (
-            idx.documents.select(F.concat(F.lit(folder), F.col("doc_id")).alias("path"))
-            .join(paths, "path", "left_semi")
-            .join(listed, "path", "left")
-            .select(
+            current = None
+
+        # State each path had before this batch.
+        listed = _listed_state(idx, paths, folder)
+        if current is None:
+            prior = listed
+        else:
+            replayed = F.col("written_by") == F.lit(batch_id)
+            logged = current.join(paths, "path", "left_semi").select(
                 "path",
-                F.lit(None).cast("timestamp").alias("stamp_at"),
-                F.lit(None).cast("bigint").alias("stamp_id"),
-                F.lit(True).alias("counted"),
-                F.coalesce("terms", F.array().cast("array<string>")).alias("terms"),
+                F.when(replayed, F.col("prev_stamp_at")).otherwise(F.col("stamp_at")).alias("stamp_at"),
+                F.when(replayed, F.col("prev_stamp_id")).otherwise(F.col("stamp_id")).alias("stamp_id"),
+                F.when(replayed, F.col("prev_counted")).otherwise(F.col("counted")).alias("counted"),
+                F.when(replayed, F.col("prev_terms")).otherwise(F.col("terms")).alias("terms"),
             )
-        )
-        prior = listed_docs if logged is None else logged.unionByName(listed_docs.join(logged, "path", "left_anti"))
+            prior = logged.unionByName(listed.join(logged, "path", "left_anti"))
 
-        # Terms of the new content of changed corpus documents.
-        fresh = latest.filter((F.col("op") == "put") & _is_document(F.col("path"), folder)).select(
-            F.col("path").alias("doc_id"), "content", F.length("content").cast("bigint").alias("size_bytes")
-        )
-        kept = kept_token_counts(token_count_rows(fresh, idx.stop_words))
-        unseen = kept.join(idx.dictionary, "token", "left_anti")
-        dictionary = idx.dictionary.unionByName(materialize(stem_dictionary(unseen), "dictionary", scratch))
-        new_terms = kept.join(dictionary, "token").groupBy(F.col("doc_id").alias("path")).agg(
-            F.collect_set("term").alias("new_terms")
-        )
-
-        e = latest.join(prior.alias("p"), "path", "left").join(new_terms, "path", "left")
+        e = latest.join(prior.alias("p"), "path", "left").join(_terms_of_puts(latest, idx, folder, scratch), "path", "left")
         take = _newer(F.col("changed_at"), F.col("change_id"), F.col("p.stamp_at"), F.col("p.stamp_id"))
         counted_now = (F.col("op") == "put") & _is_document(F.col("path"), folder)
         changed = e.filter(take).select(
             "path",
+            "bucket",
             F.col("changed_at").alias("stamp_at"),
             F.col("change_id").alias("stamp_id"),
-            F.coalesce(F.col("p.counted"), F.lit(False)).alias("_was"),
-            F.coalesce(F.col("p.terms"), F.array().cast("array<string>")).alias("_old"),
             counted_now.alias("counted"),
-            F.when(counted_now, F.coalesce("new_terms", F.array().cast("array<string>")))
-            .otherwise(F.array().cast("array<string>"))
-            .alias("terms"),
+            F.when(counted_now, F.coalesce("new_terms", _no_terms())).otherwise(_no_terms()).alias("terms"),
+            F.col("p.stamp_at").alias("prev_stamp_at"),
+            F.col("p.stamp_id").alias("prev_stamp_id"),
+            F.coalesce(F.col("p.counted"), F.lit(False)).alias("prev_counted"),
+            F.coalesce(F.col("p.terms"), _no_terms()).alias("prev_terms"),
+            F.lit(batch_id).cast("bigint").alias("written_by"),
         )
         changed = materialize(changed, "changed", scratch)
-        changed.select("path", "stamp_at", "stamp_id", "counted", "terms").write.mode("overwrite").parquet(
-            f"{home}/docs/batch_id={batch_id}"
-        )
-        minus = changed.filter("_was").select(F.explode("_old").alias("term"), F.lit(-1).alias("delta"))
+
+        minus = changed.filter("prev_counted").select(F.explode("prev_terms").alias("term"), F.lit(-1).alias("delta"))
         plus = changed.filter("counted").select(F.explode("terms").alias("term"), F.lit(1).alias("delta"))
         minus.unionByName(plus).groupBy("term").agg(F.sum("delta").cast("bigint").alias("delta")).write.mode(
             "overwrite"
         ).parquet(f"{home}/delta/batch_id={batch_id}")
 
+        rows = changed if current is None else changed.unionByName(
+            current.join(changed.select("path"), "path", "left_anti").select(*changed.columns)
+        )
+        rows.write.mode("overwrite").parquet(f"{scratch}/merged")
+        _dynamic_overwrite(spark.read.parquet(f"{scratch}/merged"), table)
+
     run_to_end(_deduped_feed(spark, tables_dir).writeStream.foreachBatch(apply), f"{home}/cp")
     base = idx.terms.select("term", F.col("df").alias("delta"))
     try:
-        deltas = spark.read.parquet(f"{home}/delta").select("term", "delta")
-        base = base.unionByName(deltas)
+        base = base.unionByName(spark.read.parquet(f"{home}/delta").select("term", "delta"))
     except Exception:
         pass
     return base.groupBy("term").agg(F.sum("delta").cast("bigint").alias("df")).filter(F.col("df") > 0)

@@ -108,3 +108,31 @@ def test_hourly_change_counts_equal_batch(spark, split_dir):
         F.count(F.when(F.col("op") == "put", 1)).alias("puts"), F.count(F.when(F.col("op") == "delete", 1)).alias("deletes")
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "puts", "deletes")
     _same(got, want, ["window_start"])
+
+
+def _forget_last_commit(home):
+    """Make the stream re-run its last micro-batch on the next start, as
+    after a failure between writing the batch's output and committing it."""
+    import os
+
+    commits = f"{home}/cp/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(f"{commits}/{last}")
+    crc = f"{commits}/.{last}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+@pytest.mark.parametrize("job,name", [
+    (corpus_stream.stream_corpus_changes, "corpus"),
+    (corpus_stream.stream_document_frequency, "document-frequency"),
+])
+def test_replayed_batch_changes_nothing(spark, odd_dir, job, name):
+    from termwise.streaming.runner import stream_home
+
+    d = _split_copy(odd_dir, {"corpus_changes": [("arrived_at", "ascending")]}, 3)
+    before = sorted(job(spark, d).collect(), key=lambda r: r[0])
+    assert _forget_last_commit(stream_home(spark, name, d)) >= 1
+    after = sorted(job(spark, d).collect(), key=lambda r: r[0])
+    assert [tuple(r) for r in after] == [tuple(r) for r in before]
