@@ -13,6 +13,7 @@ from termwise.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
+# Documents, stop words and queries below are made up for the test.
 DOCS = {
     "001.txt": "Ink helps drive democracy in Asia.",
     "002.txt": "The ink, the INK and the yellow ink!",
@@ -22,7 +23,8 @@ DOCS = {
     "006.txt": "The ink, the INK and the yellow ink!",
 }
 # Files that are not documents of the folder: none may count in N.
-NOT_DOCS = {"corpus/B.TXT": b"ink", "corpus/n.md": b"ink", "corpus/sub/x.txt": b"ink", "corpus/gone.txt": None}
+NOT_# Documents, stop words and queries below are made up for the test.
+DOCS = {"corpus/B.TXT": b"ink", "corpus/n.md": b"ink", "corpus/sub/x.txt": b"ink", "corpus/gone.txt": None}
 STOP = [" The ", "in", "and", "it", "IS", "the", ""]
 QUERIES = {
     1: "Ink helps drive democracy in Asia asia",

@@ -4,7 +4,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
-from reference_model import Index, refresh, scan, stop_set
+from plain_model import Index, refresh, scan, stop_set
 
 from termwise.plans import changes, indexing, searching
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from reference_model import Index, refresh, scan, stop_set, tokens
+from plain_model import Index, refresh, scan, stop_set, tokens
 
 from termwise.plans import changes, indexing, searching, summaries
 

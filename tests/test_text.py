@@ -6,6 +6,7 @@ from porter2_oracle import stem
 from termwise.functions.stemmer import stem_tokens
 from termwise.functions.text import tokens_of_bytes, tokens_of_text
 
+# Inputs made up for the test.
 CASES = [
     ("Don't e-mail café_2 £3.50!".encode("utf-8"), ["don", "t", "e", "mail", "caf", "_2", "3", "50"]),
     ("aKb İx".encode("utf-8"), ["a", "b", "x"]),
