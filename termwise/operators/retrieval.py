@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.text import tokens_of_text
 from termwise.operators.analysis import drop_stop_words, identity_dictionary, stem_dictionary
-from termwise.operators.sizing import is_small
+from termwise.operators.sizing import is_small, spread_by
 from termwise.session import materialize
 
 # Score precision at which two scores count as tied (then doc_id decides).
@@ -115,7 +115,10 @@ def matches(q_weighted: DataFrame, weights: DataFrame, key: str = "qkey") -> Dat
     d = weights.select("doc_id", "term", F.col("weight").alias("d_weight"))
     q = q_weighted.select(key, "term", "q_weight")
     if is_small(q):
-        joined = d.join(F.broadcast(q), "term")
+        # With the postings hash-partitioned by document, the broadcast join
+        # keeps that partitioning: sums per (query, document) then need no
+        # shuffle, and ranking only moves each partition's best few rows.
+        joined = spread_by(d, "doc_id").join(F.broadcast(q), "term")
     else:
         sliced_d = d.withColumn("_slice", F.pmod(F.xxhash64("doc_id"), F.lit(POSTING_SLICES)))
         sliced_q = q.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(POSTING_SLICES - 1))))

@@ -24,3 +24,18 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def spread_by(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` into an explicit number of
+    partitions: the session's shuffle partitions, and at least one per core.
+
+    Used before steps whose output is far larger than their input
+    (tokenizing raw bytes, joining postings with queries).  Without an
+    explicit count, adaptive execution would merge the partitions of a
+    small input by its size, and the multiplied rows would then be produced
+    by a handful of tasks.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *cols)

@@ -41,6 +41,7 @@ from termwise.operators.analysis import (
     stem_dictionary,
     stop_word_set,
 )
+from termwise.operators.sizing import spread_by
 from termwise.session import work_dir
 from termwise.sources.corpus import DEFAULT_FOLDER, normalize_folder, require_folder, scan_corpus, scan_quarantine
 
@@ -143,7 +144,7 @@ def token_count_rows(docs: DataFrame, stop_set: DataFrame) -> DataFrame:
     cheaper than moving token rows), so the per-document counting that
     follows needs no further shuffle.
     """
-    spread = docs.repartition("doc_id")
+    spread = spread_by(docs, "doc_id")
     tokens = spread.select(
         "doc_id", "size_bytes", F.posexplode_outer(tokens_of_bytes("content")).alias("pos", "token")
     )
@@ -173,7 +174,7 @@ def term_counts_table(kept: DataFrame, dictionary: DataFrame) -> DataFrame:
     One shuffle by ``doc_id`` serves both the per-(document, term) sum and
     the per-document length.
     """
-    by_doc = kept.join(dictionary, "token").repartition("doc_id")
+    by_doc = spread_by(kept.join(dictionary, "token"), "doc_id")
     counts = by_doc.groupBy("doc_id", "term").agg(F.sum("n").cast("bigint").alias("n"))
     return counts.withColumn("length", F.sum("n").over(Window.partitionBy("doc_id")).cast("bigint"))
 
