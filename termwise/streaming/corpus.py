@@ -1,7 +1,10 @@
 """Keep the current corpus table and its document frequencies up to date
 from the change feed, as streams.
 
-The corpus table is partitioned into hash buckets of ``path``.  Every row
+The corpus table is kept merge-on-read: the listing is never copied; a
+table of changed files (hash buckets of ``path``) holds every path the feed
+has touched, and the current corpus is the listing without those paths
+plus the changed files that are not deleted.  Every changed-file row
 carries the stamp ``(changed_at, change_id)`` of the event that produced
 it, and deletes leave a tombstone, so a late event older than what a path
 already shows never overrides it, and replaying a micro-batch after a
@@ -12,6 +15,7 @@ so it never overwrites files it is reading.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,65 +53,77 @@ def _dynamic_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
-def _seed_corpus(spark: SparkSession, tables_dir: str, table: str) -> None:
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        spark.read.parquet(table).limit(1).collect()
-        return
-    except Exception:
-        pass
-    listing = tables.corpus_files(spark, tables_dir)
-    seeded = listing.select(
-        *CORPUS_COLUMNS,
-        F.lit(None).cast("timestamp").alias("stamp_at"),
-        F.lit(None).cast("bigint").alias("stamp_id"),
-        F.lit(False).alias("deleted"),
-        _bucket(F.col("path")).alias("bucket"),
-    )
-    seeded.write.partitionBy("bucket").parquet(table)
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def merge_into_corpus(batch: DataFrame, table: str, staging: str) -> None:
-    """Upsert one micro-batch of change events into the corpus table."""
+    """Upsert one micro-batch of change events into the changed-files table."""
     spark = batch.sparkSession
     latest = latest_per_path(valid_events(dedupe_changes(batch))).withColumn("bucket", _bucket(F.col("path")))
     buckets = [r[0] for r in latest.select("bucket").distinct().collect()]
     if not buckets:
         return
-    current = spark.read.parquet(table).filter(F.col("bucket").isin(buckets)).alias("c")
+    changed = _read_or_none(spark, table)
     e = latest.alias("e")
-    j = current.join(e, F.col("c.path") == F.col("e.path"), "full_outer")
-    take = F.col("e.path").isNotNull() & _newer(
-        F.col("e.changed_at"), F.col("e.change_id"), F.col("c.stamp_at"), F.col("c.stamp_id")
-    )
     put = F.col("e.op") == "put"
-    merged = j.select(
-        F.coalesce(F.col("e.path"), F.col("c.path")).alias("path"),
-        F.when(take, file_name_of(F.col("e.path"))).otherwise(F.col("c.file_name")).alias("file_name"),
-        F.when(take, F.when(put, F.length(F.col("e.content")).cast("bigint"))).otherwise(F.col("c.size_bytes")).alias(
-            "size_bytes"
-        ),
-        F.when(take, F.col("e.changed_at")).otherwise(F.col("c.modified_at")).alias("modified_at"),
-        F.when(take, F.when(put, F.col("e.content"))).otherwise(F.col("c.content")).alias("content"),
-        F.when(take, F.col("e.changed_at")).otherwise(F.col("c.stamp_at")).alias("stamp_at"),
-        F.when(take, F.col("e.change_id")).otherwise(F.col("c.stamp_id")).alias("stamp_id"),
-        F.when(take, ~put).otherwise(F.col("c.deleted")).alias("deleted"),
-        F.coalesce(F.col("e.bucket"), F.col("c.bucket")).alias("bucket"),
-    )
+    if changed is None:
+        first_put = F.col("op") == "put"
+        merged = latest.select(
+            "path",
+            file_name_of("path").alias("file_name"),
+            F.when(first_put, F.length("content").cast("bigint")).alias("size_bytes"),
+            F.col("changed_at").alias("modified_at"),
+            F.when(first_put, F.col("content")).alias("content"),
+            F.col("changed_at").alias("stamp_at"),
+            F.col("change_id").alias("stamp_id"),
+            (~first_put).alias("deleted"),
+            "bucket",
+        )
+    else:
+        current = changed.filter(F.col("bucket").isin(buckets)).alias("c")
+        j = current.join(e, F.col("c.path") == F.col("e.path"), "full_outer")
+        take = F.col("e.path").isNotNull() & _newer(
+            F.col("e.changed_at"), F.col("e.change_id"), F.col("c.stamp_at"), F.col("c.stamp_id")
+        )
+        merged = j.select(
+            F.coalesce(F.col("e.path"), F.col("c.path")).alias("path"),
+            F.when(take, file_name_of(F.col("e.path"))).otherwise(F.col("c.file_name")).alias("file_name"),
+            F.when(take, F.when(put, F.length(F.col("e.content")).cast("bigint"))).otherwise(
+                F.col("c.size_bytes")
+            ).alias("size_bytes"),
+            F.when(take, F.col("e.changed_at")).otherwise(F.col("c.modified_at")).alias("modified_at"),
+            F.when(take, F.when(put, F.col("e.content"))).otherwise(F.col("c.content")).alias("content"),
+            F.when(take, F.col("e.changed_at")).otherwise(F.col("c.stamp_at")).alias("stamp_at"),
+            F.when(take, F.col("e.change_id")).otherwise(F.col("c.stamp_id")).alias("stamp_id"),
+            F.when(take, ~put).otherwise(F.col("c.deleted")).alias("deleted"),
+            F.coalesce(F.col("e.bucket"), F.col("c.bucket")).alias("bucket"),
+        )
     merged.write.mode("overwrite").parquet(staging)
     _dynamic_overwrite(spark.read.parquet(staging), table)
 
 
+def current_corpus(listing: DataFrame, changed: DataFrame | None) -> DataFrame:
+    """The listing without the paths the feed touched, plus the live changed files."""
+    if changed is None:
+        return listing.select(*CORPUS_COLUMNS)
+    kept = listing.join(changed.select("path"), "path", "left_anti").select(*CORPUS_COLUMNS)
+    return kept.unionByName(changed.filter(~F.col("deleted")).select(*CORPUS_COLUMNS))
+
+
 def stream_corpus_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current corpus table, kept by streaming the change feed into it."""
+    """The current corpus, kept by streaming the change feed into it."""
     home = stream_home(spark, "corpus", tables_dir)
-    table = f"{home}/corpus"
-    _seed_corpus(spark, tables_dir, table)
+    table = f"{home}/changed"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into_corpus(batch, table, f"{home}/staging/batch_id={batch_id}")
 
     run_to_end(_deduped_feed(spark, tables_dir).writeStream.foreachBatch(upsert), f"{home}/cp")
-    return spark.read.parquet(table).filter(~F.col("deleted")).select(*CORPUS_COLUMNS)
+    return current_corpus(tables.corpus_files(spark, tables_dir), _read_or_none(spark, table))
 
 
 # --- document frequencies ------------------------------------------------------
@@ -184,11 +200,8 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
         if not buckets:
             return
         paths = latest.select("path")
-        try:
-            current = spark.read.parquet(table).filter(F.col("bucket").isin(buckets))
-            current = materialize(current, "current", scratch)
-        except Exception:
-            current = None
+        state = _read_or_none(spark, table)
+        current = None if state is None else materialize(state.filter(F.col("bucket").isin(buckets)), "current", scratch)
 
         # State each path had before this batch.
         listed = _listed_state(idx, paths, folder)
@@ -237,8 +250,7 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 
     run_to_end(_deduped_feed(spark, tables_dir).writeStream.foreachBatch(apply), f"{home}/cp")
     base = idx.terms.select("term", F.col("df").alias("delta"))
-    try:
-        base = base.unionByName(spark.read.parquet(f"{home}/delta").select("term", "delta"))
-    except Exception:
-        pass
+    deltas = _read_or_none(spark, f"{home}/delta")
+    if deltas is not None:
+        base = base.unionByName(deltas.select("term", "delta"))
     return base.groupBy("term").agg(F.sum("delta").cast("bigint").alias("df")).filter(F.col("df") > 0)
