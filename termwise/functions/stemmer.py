@@ -23,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,7 +155,7 @@ def _vowel_before(suffix: str) -> Callable[[Column, Column, Column], Column]:
     return lambda w, r1, r2: w.rlike(f"{_V}.*{suffix}$")
 
 
-def _apply(df: DataFrame, rules: list[_Rule], keep: list[str]) -> DataFrame:
+def _rule_step(rules: list[_Rule]) -> list[Column]:
     """One step: the longest matching suffix picks the rule."""
     w, r1, r2 = F.col(_W), F.col(_R1), F.col(_R2)
     old = (w, r1, r2)
@@ -170,7 +171,7 @@ def _apply(df: DataFrame, rules: list[_Rule], keep: list[str]) -> DataFrame:
         flag = F.when(hit, fired) if flag is None else flag.when(hit, fired)
     cols = [exprs[i].otherwise(old[i]).alias(name) for i, name in enumerate((_W, _R1, _R2))]
     extra = [F.coalesce(flag.otherwise(F.lit(False)), F.lit(False)).alias("_del")] if any(r.flag for r in rules) else []
-    return df.select(*keep, *cols, *extra)
+    return cols + extra
 
 
 _STEP1A = [
@@ -257,11 +258,10 @@ _STEP4 = [_Rule(s, guard=_in_r2(s), action=_remove(len(s))) for s in _STEP4_DELE
 ]
 
 
-def _regions(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Mark consonant y as Y and measure R1 and R2."""
+def _regions() -> list[list[Column]]:
+    """Mark consonant y as Y, then measure R1, then R2 (three projections)."""
     t = F.col("_t")
-    w = F.regexp_replace(F.regexp_replace(t, "^y", "Y"), f"({_V})y", "$1Y")
-    marked = df.select(*keep, w.alias(_W))
+    marked = F.regexp_replace(F.regexp_replace(t, "^y", "Y"), f"({_V})y", "$1Y")
     w = F.col(_W)
     n = F.length(w)
     m1 = F.length(F.regexp_extract(w, _REGION_START, 1))
@@ -271,15 +271,14 @@ def _regions(df: DataFrame, keep: list[str]) -> DataFrame:
         .when(m1 > 0, n - m1)
         .otherwise(F.lit(0))
     )
-    with_r1 = marked.select(*keep, w, r1.alias(_R1))
     r1c = F.col(_R1)
     r1_text = w.substr(n - r1c + 1, r1c)
     m2 = F.length(F.regexp_extract(r1_text, _REGION_START, 1))
     r2 = F.when(m2 > 0, r1c - m2).otherwise(F.lit(0))
-    return with_r1.select(*keep, w, r1c, r2.alias(_R2))
+    return [[marked.alias(_W)], [w, r1.alias(_R1)], [w, r1c, r2.alias(_R2)]]
 
 
-def _after_1b(df: DataFrame, keep: list[str]) -> DataFrame:
+def _after_1b() -> list[Column]:
     """Tidy the end of a word whose ed/ing ending was just removed."""
     w, r1, r2 = F.col(_W), F.col(_R1), F.col(_R2)
     fired = F.col("_del")
@@ -300,17 +299,17 @@ def _after_1b(df: DataFrame, keep: list[str]) -> DataFrame:
         .when(fired & ends_double, _shrink(r2, 1))
         .otherwise(r2)
     )
-    return df.select(*keep, new_w.alias(_W), new_r1.alias(_R1), new_r2.alias(_R2))
+    return [new_w.alias(_W), new_r1.alias(_R1), new_r2.alias(_R2)]
 
 
-def _step1c(df: DataFrame, keep: list[str]) -> DataFrame:
+def _step1c() -> list[Column]:
     """Final y or Y after a non-vowel (not the first letter) becomes i."""
     w = F.col(_W)
     hit = w.rlike(f".{_NV}[yY]$")
-    return df.select(*keep, F.when(hit, F.concat(_cut(w, 1), F.lit("i"))).otherwise(w).alias(_W), _R1, _R2)
+    return [F.when(hit, F.concat(_cut(w, 1), F.lit("i"))).otherwise(w).alias(_W), F.col(_R1), F.col(_R2)]
 
 
-def _step5(df: DataFrame, keep: list[str]) -> DataFrame:
+def _step5() -> list[Column]:
     """Drop a final e or the second l of a final ll, by region."""
     w, r1, r2 = F.col(_W), F.col(_R1), F.col(_R2)
     drop_l = w.endswith("ll") & (r2 >= 1)
@@ -322,7 +321,41 @@ def _step5(df: DataFrame, keep: list[str]) -> DataFrame:
         & ~w.rlike(f"{_NV}{_V}[^aeiouywxY]e$")
     )
     new_w = F.when(drop_l | drop_e_r2 | drop_e_r1, _cut(w, 1)).otherwise(w)
-    return df.select(*keep, new_w.alias(_W))
+    return [new_w.alias(_W)]
+
+
+def _final_term() -> Column:
+    special = F.create_map(*[F.lit(x) for kv in SPECIAL_WORDS.items() for x in kv])
+    t = F.col("_t")
+    return (
+        F.when(F.length(t) <= 2, t)
+        .when(F.try_element_at(special, t).isNotNull(), F.try_element_at(special, t))
+        .otherwise(F.translate(F.col(_W), "Y", "y"))
+    )
+
+
+# The projections of the algorithm, built once per Spark application: they
+# refer to columns only by name, so every stemming job can reuse them, and
+# building them costs thousands of calls into the JVM.
+_PROGRAMS: dict[str, tuple[list[list[Column]], Column]] = {}
+
+
+def _program() -> tuple[list[list[Column]], Column]:
+    app = SparkContext.getOrCreate().applicationId
+    if app not in _PROGRAMS:
+        stages = _regions() + [
+            _rule_step(_STEP1A),
+            _rule_step(_STEP1B),
+            _after_1b(),
+            _step1c(),
+            _rule_step(_STEP2),
+            _rule_step(_STEP3),
+            _rule_step(_STEP4),
+            _step5(),
+        ]
+        _PROGRAMS.clear()
+        _PROGRAMS[app] = (stages, _final_term())
+    return _PROGRAMS[app]
 
 
 def stem_tokens(tokens: DataFrame, token_col: str = "token", term_col: str = "term") -> DataFrame:
@@ -333,22 +366,8 @@ def stem_tokens(tokens: DataFrame, token_col: str = "token", term_col: str = "te
     or fewer are kept as they are.
     """
     keep = [c for c in tokens.columns if c != "_t"]
-    special = F.create_map(*[F.lit(x) for kv in SPECIAL_WORDS.items() for x in kv])
-    base = tokens.select(*keep, F.col(token_col).alias("_t"))
-    staged = _regions(base.select(*keep, "_t"), keep + ["_t"])
-    keep_t = keep + ["_t"]
-    staged = _apply(staged, _STEP1A, keep_t)
-    staged = _apply(staged, _STEP1B, keep_t)
-    staged = _after_1b(staged, keep_t)
-    staged = _step1c(staged, keep_t)
-    staged = _apply(staged, _STEP2, keep_t)
-    staged = _apply(staged, _STEP3, keep_t)
-    staged = _apply(staged, _STEP4, keep_t)
-    staged = _step5(staged, keep_t)
-    t = F.col("_t")
-    term = (
-        F.when(F.length(t) <= 2, t)
-        .when(F.try_element_at(special, t).isNotNull(), F.try_element_at(special, t))
-        .otherwise(F.translate(F.col(_W), "Y", "y"))
-    )
+    stages, term = _program()
+    staged = tokens.select(*keep, F.col(token_col).alias("_t"))
+    for exprs in stages:
+        staged = staged.select(*keep, "_t", *exprs)
     return staged.select(*keep, term.alias(term_col))

@@ -53,5 +53,8 @@ def test_stemmer_agrees_with_plain_python_on_corpus_vocabulary(spark, data_root)
     from termwise.plans.indexing import corpus_index
 
     idx = corpus_index(spark, f"{data_root}/sf0.1")
-    bad = [(r.token, r.term, stem(r.token)) for r in idx.dictionary.collect() if stem(r.token) != r.term]
+    fresh = stem_tokens(idx.dictionary.select("token"))
+    rows = fresh.collect()
+    assert len(rows) == idx.dictionary.count() > 10_000
+    bad = [(r.token, r.term, stem(r.token)) for r in rows if stem(r.token) != r.term]
     assert bad == []
