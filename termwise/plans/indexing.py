@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from termwise.operators import analysis, stats, weighting
+from termwise.operators.sizing import spread_by
 from termwise.plans.index import AnalysisSettings, SavedIndex, open_index
 from termwise.session import fresh_dir
 from termwise.sources import corpus, tables
@@ -73,7 +74,10 @@ def stem_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _term_occurrences(spark: SparkSession, tables_dir: str, idx: SavedIndex) -> DataFrame:
-    kept = analysis.drop_stop_words(analysis.document_tokens(_docs(spark, tables_dir, idx.settings.folder)), idx.stop_words)
+    # Spread documents first: tokenizing multiplies rows, and per-document
+    # regrouping (clean_documents) then finds its rows already in place.
+    docs = spread_by(_docs(spark, tables_dir, idx.settings.folder), "doc_id")
+    kept = analysis.drop_stop_words(analysis.document_tokens(docs), idx.stop_words)
     return analysis.occurrences_to_terms(kept, idx.dictionary)
 
 
