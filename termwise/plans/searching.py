@@ -43,30 +43,45 @@ class RequestBatch:
         self.requests = rq.dedupe_requests(requests)
         saved = None if scratch is not None else _saved_analysis(index, requests)
         if saved is not None:
-            self.keys, self.term_counts = saved
-            return
-        self.keys = materialize(rq.query_keys(self.requests), "query-keys", scratch)
-        self.term_counts = materialize(
-            rt.query_term_counts(self.keys, index.stop_words, index.settings.stemming, scratch=scratch),
-            "query-terms",
-            scratch,
+            self.keys, text_terms = saved
+        else:
+            self.keys = materialize(rq.query_keys(self.requests), "query-keys", scratch)
+            text_terms = materialize(
+                rt.query_term_counts(self.keys, index.stop_words, index.settings.stemming, scratch=scratch),
+                "query-terms",
+                scratch,
+            )
+        # Texts that analyse to the same terms and counts (case or spacing
+        # variants) share one representative key; only representatives are
+        # scored, and results reach every text through ``rep``.
+        bags = text_terms.groupBy("qkey").agg(
+            F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("term", "qn")))), 256).alias("_bag")
+        )
+        self.representative = bags.select(
+            "qkey", F.min("qkey").over(Window.partitionBy("_bag")).alias("rep")
+        )
+        self.term_counts = text_terms.join(
+            self.representative.filter(F.col("qkey") == F.col("rep")).select("qkey"), "qkey", "left_semi"
         )
 
     @property
     def keyed_requests(self) -> DataFrame:
-        """The requests with the key of their text (NULL for NULL text)."""
-        keys = self.keys.select("qkey", F.col("text").alias("query_text"))
-        return self.requests.join(keys, "query_text", "left")
+        """The requests with ``tkey``, the key of their text (NULL for NULL
+        text), and ``qkey``, the representative key of its terms (NULL when
+        the text has no terms)."""
+        keys = self.keys.select(F.col("qkey").alias("tkey"), F.col("text").alias("query_text"))
+        reps = self.representative.select(F.col("qkey").alias("tkey"), F.col("rep").alias("qkey"))
+        return self.requests.join(keys, "query_text", "left").join(reps, "tkey", "left")
 
     @property
     def by_request(self) -> DataFrame:
-        """``(query_id, qkey)`` for every request with non-NULL text."""
+        """``(query_id, qkey)`` for every request whose text has terms."""
         return self.keyed_requests.filter(F.col("qkey").isNotNull()).select(
             F.col("request_id").alias("query_id"), "qkey"
         )
 
     def per_request(self, per_text: DataFrame) -> DataFrame:
-        """Fan per-text rows out to every request with that text."""
+        """Fan per-text rows out to every request with those terms."""
         return self.by_request.join(per_text, "qkey").drop("qkey")
 
     def answered_terms(self, ignore_unknown: bool = False) -> DataFrame:
@@ -311,14 +326,13 @@ def query_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def query_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
-    toks = b.keys.select("qkey", F.size(tokens_of_text("text")).cast("bigint").alias("tokens"))
+    toks = b.keys.select(F.col("qkey").alias("tkey"), F.size(tokens_of_text("text")).cast("bigint").alias("tokens"))
     known = (
         rt.with_df(b.term_counts, b.index.terms)
         .groupBy("qkey")
         .agg(F.count(F.lit(1)).alias("terms"), F.count(F.when(F.col("df") > 0, 1)).alias("known"))
     )
-    per_text = toks.join(known, "qkey", "left")
-    out = b.keyed_requests.select("request_id", "qkey").join(per_text, "qkey", "left")
+    out = b.keyed_requests.select("request_id", "tkey", "qkey").join(toks, "tkey", "left").join(known, "qkey", "left")
     terms = F.coalesce("terms", F.lit(0)).cast("bigint")
     return out.select(
         "request_id",
