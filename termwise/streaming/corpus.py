@@ -64,6 +64,9 @@ def merge_into_corpus(batch: DataFrame, table: str, staging: str) -> None:
     """Upsert one micro-batch of change events into the changed-files table."""
     spark = batch.sparkSession
     latest = latest_per_path(valid_events(dedupe_changes(batch))).withColumn("bucket", _bucket(F.col("path")))
+    # Written once: it is read twice below, and each read would otherwise
+    # re-run the stream's de-duplication.
+    latest = materialize(latest, "events", staging)
     buckets = [r[0] for r in latest.select("bucket").distinct().collect()]
     if not buckets:
         return
@@ -102,8 +105,7 @@ def merge_into_corpus(batch: DataFrame, table: str, staging: str) -> None:
             F.when(take, ~put).otherwise(F.col("c.deleted")).alias("deleted"),
             F.coalesce(F.col("e.bucket"), F.col("c.bucket")).alias("bucket"),
         )
-    merged.write.mode("overwrite").parquet(staging)
-    _dynamic_overwrite(spark.read.parquet(staging), table)
+    _dynamic_overwrite(materialize(merged, "merged", staging), table)
 
 
 def current_corpus(listing: DataFrame, changed: DataFrame | None) -> DataFrame:
