@@ -50,13 +50,3 @@ def tokens_of_bytes(content: Column | str) -> Column:
 def normalize_word(word: Column | str) -> Column:
     """Stop-word form of a listed word: edge white space removed, lower-cased."""
     return F.lower(F.regexp_replace(_col(word), _EDGE_SPACE, ""))
-
-
-def normalize_query_text(text: Column | str) -> Column:
-    """Query text with case and spacing ignored.
-
-    Lower-cased, runs of white space made one space, trimmed.  Blank text
-    becomes the empty string and NULL stays NULL.
-    """
-    collapsed = F.regexp_replace(F.lower(_col(text)), r"\s+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
