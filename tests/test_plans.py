@@ -34,3 +34,31 @@ def test_index_does_not_depend_on_partitioning(spark, odd_dir, partitions):
     want = {(r.doc_id, r.term): (r.n, r.weight) for r in base.weights.collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1], rel=1e-12) for k in want)
+
+
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [searching.search, searching.search_cosine, searching.answer_request_log, searching.score_breakdown],
+)
+def test_search_plans_stay_in_the_jvm_without_pair_products(spark, odd_dir, job):
+    plan = _plan(job(spark, odd_dir))
+    assert not [f for f in FORBIDDEN if f in plan]
+
+
+def test_index_build_plans_stay_in_the_jvm(spark, odd_dir):
+    from termwise.operators.analysis import stem_dictionary, stop_word_set
+    from termwise.plans import index as ix
+    from termwise.sources import corpus
+
+    docs = corpus.scan_corpus(tables.corpus_files(spark, odd_dir))
+    counts = ix.token_count_rows(docs, stop_word_set(tables.stop_words(spark, odd_dir)))
+    for df in (counts, stem_dictionary(ix.kept_token_counts(counts))):
+        plan = _plan(df)
+        assert not [f for f in FORBIDDEN if f in plan]
