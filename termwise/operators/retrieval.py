@@ -2,10 +2,10 @@
 
 A whole table of queries is answered in one plan.  Queries are analysed
 like documents (same tokenizer, stop set and stemmer).  Work is keyed by
-the distinct query *text*, not by request: requests repeating a popular
-text share one scoring, and results fan back out to every request with a
-join, so a text asked by a third of all requests costs no more than any
-other.
+query, not by request: the batch jobs score each distinct analysed query
+(texts differing only in case or spacing share one), and results fan back
+out to every request with a join, so a text asked by a third of all
+requests costs no more than any other.
 
 Scoring joins query terms to the index's ``(doc_id, term, weight)`` rows on
 ``term`` (only documents holding a query term are ever touched), then sums
