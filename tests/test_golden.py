@@ -39,8 +39,7 @@ def _arrow_schema(name):
     return pa.schema([(f.name, types[f.dataType.simpleString()]) for f in SCHEMAS[name].fields])
 
 
-@pytest.fixture(scope="module")
-def golden_dir():
+def _write_tables(queries):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = [
         {"path": f"corpus/{n}", "file_name": n, "size_bytes": len(t), "modified_at": T0, "content": t.encode()}
@@ -53,7 +52,7 @@ def golden_dir():
         "corpus_files": files,
         "stop_words": [{"word": w} for w in STOP],
         "search_requests": [
-            {"request_id": q, "query_text": t, "top_k": None, "submitted_at": T0} for q, t in QUERIES.items()
+            {"request_id": q, "query_text": t, "top_k": None, "submitted_at": T0} for q, t in queries.items()
         ],
         "corpus_changes": [],
     }
@@ -63,6 +62,11 @@ def golden_dir():
     return d
 
 
+@pytest.fixture(scope="module")
+def golden_dir():
+    return _write_tables(QUERIES)
+
+
 EXPECTED_WEIGHTS = {
     ("001.txt", "asia"): 0.120412, ("001.txt", "drive"): 0.120412, ("001.txt", "democraci"): 0.169020,
     ("001.txt", "help"): 0.169020, ("001.txt", "ink"): 0.095424,
@@ -128,3 +132,18 @@ def test_rejections(spark, golden_dir):
 def test_top_k_is_prefix(spark, golden_dir):
     k2 = _ranked(searching.rank_top_k(spark, golden_dir, k=2))
     assert all(k2[q] == OVERLAP[q][:2] for q in OVERLAP)
+
+
+# Variants of queries 2 and 5 (made up for the test): words repeated, and
+# case and spacing changed.
+VARIANTS = {2: "ink", 12: "INK  ink", 5: "yellow ink persons", 15: " YELLOW\tInk  PERSONS ", 25: "Yellow yellow INK ink persons Persons"}
+
+
+def test_case_spacing_and_repetition_laws(spark):
+    d = _write_tables(VARIANTS)
+    overlap = _ranked(searching.search(spark, d))
+    cosine = _ranked(searching.search_cosine(spark, d))
+    assert overlap[15] == overlap[5] and cosine[15] == cosine[5]
+    assert [doc for doc, _ in overlap[12]] == [doc for doc, _ in overlap[2]]
+    assert cosine[12] == cosine[2]
+    assert cosine[25] == cosine[5]
