@@ -223,9 +223,10 @@ TERMS_SCHEMA = T.StructType(
 
 
 def write_json_lines(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Write ``df`` as JSON lines to ``path`` (replacing what is there) and
-    return the rows read back with ``schema``."""
-    df.write.mode("overwrite").json(path)
+    """Write ``df`` as JSON lines to the new folder ``path`` and return the
+    rows read back with ``schema``.  Fails if ``path`` exists: exports go to
+    a new folder each time rather than deleting an earlier one."""
+    df.write.json(path)
     return df.sparkSession.read.schema(schema).json(path)
 
 

@@ -197,7 +197,7 @@ def answer_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     are written, with their reason, to a quarantine folder."""
     b = _batch(spark, tables_dir)
     target = fresh_dir(spark, "rejected-requests")
-    b.rejections().write.mode("overwrite").parquet(target)
+    b.rejections().write.parquet(target)
     log.info("rejected requests written to %s", target)
     return b.answers()
 
@@ -288,7 +288,7 @@ def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine folder."""
     b = _batch(spark, tables_dir)
     target = fresh_dir(spark, "request-quarantine")
-    _text_problems(b).write.mode("overwrite").parquet(target)
+    _text_problems(b).write.parquet(target)
     log.info("request quarantine written to %s", target)
     return spark.read.parquet(target)
 
