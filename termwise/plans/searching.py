@@ -32,46 +32,21 @@ RANKED = ["query_id", "rank", "doc_id", "score"]
 class RequestBatch:
     """The de-duplicated request log and its per-text analysis against one index.
 
-    The analysis (text keys and term counts) is written once and read back.
-    For a log read from files it is saved under the work folder, keyed by
-    the index build and the log's files, and reused by later jobs over the
-    same log; otherwise it goes to ``scratch`` (or a new folder).
+    The analysis (text keys, per-text term counts, term-bag representatives
+    and the requests with their keys) is written once and read back.  For a
+    log read from files it is saved under the work folder, keyed by the
+    index build and the log's files, and reused by later jobs over the same
+    log; otherwise it goes to ``scratch`` (or new folders).
     """
 
     def __init__(self, index: SavedIndex, requests: DataFrame, scratch: str | None = None):
         self.index = index
         self.requests = rq.dedupe_requests(requests)
         saved = None if scratch is not None else _saved_analysis(index, requests)
-        if saved is not None:
-            self.keys, text_terms = saved
-        else:
-            self.keys = materialize(rq.query_keys(self.requests), "query-keys", scratch)
-            text_terms = materialize(
-                rt.query_term_counts(self.keys, index.stop_words, index.settings.stemming, scratch=scratch),
-                "query-terms",
-                scratch,
-            )
-        # Texts that analyse to the same terms and counts (case or spacing
-        # variants) share one representative key; only representatives are
-        # scored, and results reach every text through ``rep``.
-        bags = text_terms.groupBy("qkey").agg(
-            F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("term", "qn")))), 256).alias("_bag")
-        )
-        self.representative = bags.select(
-            "qkey", F.min("qkey").over(Window.partitionBy("_bag")).alias("rep")
-        )
-        self.term_counts = text_terms.join(
-            self.representative.filter(F.col("qkey") == F.col("rep")).select("qkey"), "qkey", "left_semi"
-        )
-
-    @property
-    def keyed_requests(self) -> DataFrame:
-        """The requests with ``tkey``, the key of their text (NULL for NULL
-        text), and ``qkey``, the representative key of its terms (NULL when
-        the text has no terms)."""
-        keys = self.keys.select(F.col("qkey").alias("tkey"), F.col("text").alias("query_text"))
-        reps = self.representative.select(F.col("qkey").alias("tkey"), F.col("rep").alias("qkey"))
-        return self.requests.join(keys, "query_text", "left").join(reps, "tkey", "left")
+        tables = saved if saved is not None else _analyse(index, self.requests, scratch)
+        # Only representatives' terms are scored; results reach every text
+        # through ``rep``.
+        self.keys, self.term_counts, self.representative, self.keyed_requests = tables
 
     @property
     def by_request(self) -> DataFrame:
@@ -124,7 +99,7 @@ class RequestBatch:
     def rejections(self) -> DataFrame:
         """Requests the search does not answer, with the first reason."""
         ans = self.answerability()
-        req = self.requests.select(F.col("request_id").alias("query_id"), "query_text", "top_k")
+        req = self.keyed_requests.select(F.col("request_id").alias("query_id"), "query_text", "top_k")
         j = req.join(ans, "query_id")
         reason = (
             F.when(rq.requested_k().isNull(), F.lit("bad_top_k"))
@@ -136,16 +111,52 @@ class RequestBatch:
         ).filter(F.col("reason").isNotNull())
 
 
-def _saved_analysis(index: SavedIndex, requests: DataFrame) -> tuple[DataFrame, DataFrame] | None:
-    """Saved ``(keys, term_counts)`` of a file-backed request log, built on
-    first use; None when the log is not read from files (e.g. a stream)."""
+def _representatives(text_terms: DataFrame) -> DataFrame:
+    """``(qkey, rep)``: texts that analyse to the same terms and counts (case
+    or spacing variants) share the smallest of their keys as ``rep``."""
+    bags = text_terms.groupBy("qkey").agg(
+        F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("term", "qn")))), 256).alias("_bag")
+    )
+    return bags.select("qkey", F.min("qkey").over(Window.partitionBy("_bag")).alias("rep"))
+
+
+def _keyed(requests: DataFrame, keys: DataFrame, reps: DataFrame) -> DataFrame:
+    """The requests with ``tkey``, the key of their text (NULL for NULL
+    text), and ``qkey``, the representative key of its terms (NULL when the
+    text has no terms)."""
+    text_keys = keys.select(F.col("qkey").alias("tkey"), F.col("text").alias("query_text"))
+    rep_keys = reps.select(F.col("qkey").alias("tkey"), F.col("rep").alias("qkey"))
+    return requests.join(text_keys, "query_text", "left").join(rep_keys, "tkey", "left")
+
+
+def _analyse(index: SavedIndex, requests: DataFrame, folder: str | None) -> tuple[DataFrame, ...]:
+    """Text keys, the term counts of representative texts, representatives
+    and keyed requests, each written once (under ``folder`` when given) and
+    read back."""
+    keys = materialize(rq.query_keys(requests), "keys", folder)
+    terms = materialize(
+        rt.query_term_counts(keys, index.stop_words, index.settings.stemming, scratch=folder), "terms", folder
+    )
+    reps = materialize(_representatives(terms), "representatives", folder)
+    scored = terms.join(reps.filter(F.col("qkey") == F.col("rep")).select("qkey"), "qkey", "left_semi")
+    scored = materialize(scored, "scored-terms", folder)
+    keyed = materialize(_keyed(requests, keys, reps), "keyed-requests", folder)
+    return keys, scored, reps, keyed
+
+
+ANALYSIS_LAYOUT = ["keys", "scored-terms", "representatives", "keyed-requests"]
+
+
+def _saved_analysis(index: SavedIndex, requests: DataFrame) -> tuple[DataFrame, ...] | None:
+    """Saved analysis (see :func:`_analyse`) of a file-backed request log,
+    built on first use; None when the log is not read from files."""
     if requests.isStreaming:
         return None
     files = sorted(requests.inputFiles())
     if not files:
         return None
     spark = requests.sparkSession
-    digest = hashlib.sha1("\n".join([index.location, *files]).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1("\n".join([index.location, *ANALYSIS_LAYOUT, *files]).encode("utf-8")).hexdigest()[:16]
     base = f"{work_dir(spark)}/termwise-queries/{digest}"
     try:
         done = spark.read.text(f"{base}/*/_complete").select(F.col("_metadata.file_path").alias("f")).collect()
@@ -153,12 +164,11 @@ def _saved_analysis(index: SavedIndex, requests: DataFrame) -> tuple[DataFrame,
         done = []
     if done:
         folder = max(r["f"] for r in done).rsplit("/_complete/", 1)[0]
-    else:
-        folder = f"{base}/build-{uuid.uuid4().hex[:12]}"
-        keys = materialize(rq.query_keys(rq.dedupe_requests(requests)), "keys", folder)
-        materialize(rt.query_term_counts(keys, index.stop_words, index.settings.stemming, scratch=folder), "terms", folder)
-        spark.createDataFrame([("ok",)], "v string").coalesce(1).write.text(f"{folder}/_complete")
-    return spark.read.parquet(f"{folder}/keys"), spark.read.parquet(f"{folder}/terms")
+        return tuple(spark.read.parquet(f"{folder}/{name}") for name in ANALYSIS_LAYOUT)
+    folder = f"{base}/build-{uuid.uuid4().hex[:12]}"
+    tables = _analyse(index, rq.dedupe_requests(requests), folder)
+    spark.createDataFrame([("ok",)], "v string").coalesce(1).write.text(f"{folder}/_complete")
+    return tables
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> RequestBatch:
@@ -273,7 +283,7 @@ def request_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _text_problems(b: RequestBatch) -> DataFrame:
     ans = b.answerability()
-    j = b.requests.join(ans.withColumnRenamed("query_id", "request_id"), "request_id")
+    j = b.keyed_requests.join(ans.withColumnRenamed("query_id", "request_id"), "request_id")
     reason = (
         F.when(F.col("query_text").isNull(), F.lit("null_text"))
         .when(rq.is_blank("query_text"), F.lit("blank_text"))
@@ -346,7 +356,7 @@ def query_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
     ans = b.answerability().withColumnRenamed("query_id", "request_id")
-    j = b.requests.join(ans, "request_id")
+    j = b.keyed_requests.join(ans, "request_id")
     text = rq.normalized_text("query_text")
     return j.groupBy(utc_day("submitted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
