@@ -66,6 +66,32 @@ def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
+def byte_run_hashes(data: np.ndarray, doublings: int) -> np.ndarray:
+    """One hash for every run of ``2 ** doublings`` bytes."""
+    out = data.astype(np.uint64) + np.uint64(1)
+    power = np.uint64(_BASE)
+    for j in range(doublings):
+        step = 1 << j
+        out = out[:-step] * power + out[step:] if len(out) > step else out[:0]
+        power = power * power
+    return mix(out)
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every window of ``width`` hashes, where its smallest one stands.
+
+    Equal contents have it in the same place, so it can stand for them.
+    """
+    if len(hashes) < width:
+        return np.empty(0, np.int64)
+    low = np.uint64((1 << 24) - 1)
+    least, reach = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
+    while 2 * reach <= width:
+        least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
+    least = np.minimum(least[: len(hashes) - width + 1], least[width - reach :]) if width > reach else least
+    return (least & low).astype(np.int64)
+
+
 def text_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
