@@ -23,28 +23,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, base: int = _BASE) -> np.ndarray:
     """The first ``n`` powers of the base of all polynomial hashes."""
-    out = np.full(n, _BASE, np.uint64)
+    out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words in the bytes of a text."""
-    edges = np.flatnonzero(np.diff(~SPACES[data], prepend=False, append=False))
+def word_spans(data: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in the bytes of a text; ``gaps`` says
+    which of the 256 bytes lie between words."""
+    edges = np.flatnonzero(np.diff(~gaps[data], prepend=False, append=False))
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
+def word_hashes(data: np.ndarray, gaps: np.ndarray = SPACES) -> np.ndarray:
     """One hash per word, in order.  Works through long texts in blocks."""
     out, at = [], 0
     while at < len(data):
         end = at + _BLOCK
-        while end < len(data) and not SPACES[data[end]]:
+        while end < len(data) and not gaps[data[end]]:
             end += 1
         part = data[at:end]
-        starts, ends = word_spans(part)
+        starts, ends = word_spans(part, gaps)
         if len(starts):
             sizes = ends - starts
             first = np.cumsum(sizes) - sizes
@@ -69,14 +70,21 @@ def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
 def byte_run_hashes(data: np.ndarray, doublings: int) -> np.ndarray:
     """One hash for every run of ``2 ** doublings`` bytes."""
     out = data.astype(np.uint64) + np.uint64(1)
-    power = np.uint64(_BASE)
     for j in range(doublings):
         step = 1 << j
+        power = np.uint64(pow(_BASE, step, 1 << 64))
         out = out[:-step] * power + out[step:] if len(out) > step else out[:0]
-        power = power * power
     return mix(out)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of bytes, however they overlap."""
+    values = (data.astype(np.uint64) + np.uint64(1)) * powers(len(data))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(values)])
+    # Undoing the power of its start makes a stretch's hash independent of it.
+    return mix((total[ends] - total[starts]) * powers(len(data) + 1, pow(_BASE, -1, 1 << 64))[starts] + mix((ends - starts).astype(np.uint64)))
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` hashes, where its smallest one stands.
 
