@@ -105,7 +105,8 @@ def text_bytes(text: str | None) -> np.ndarray:
 
 
 def blocks(keys: np.ndarray, buckets: int, *values: np.ndarray) -> pa.RecordBatch:
-    """Keys and the values beside them, packed into one row per bucket.
+    """Keys and the values beside them, packed into one row per bucket: a
+    key always goes to the same one.
 
     Shuffling such rows costs far less than one row per key.
     """

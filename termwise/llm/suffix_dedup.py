@@ -4,10 +4,11 @@ distributed prefix doubling.
 Sorting every suffix of a large corpus is out of reach, so positions are
 sampled by content: of each stretch of text the place of its smallest hash,
 which is the same wherever the text occurs.  The phrase up to the next place
-is a position's first rank.  Spark then groups pairs of ranks at growing
-offsets, gives each pair a new rank, and drops positions whose rank is
-unique.  What remains past the threshold are the neighbourhoods of long
-repeats; windows that begin there are settled exactly.
+is a position's first rank.  Ranks are then paired with those at growing
+offsets, each pair gets a new rank, and positions whose rank is unique drop
+out, until the offsets pass the threshold.  Neighbourhoods that are equal
+throughout are settled on the way; of those that share a rank but differ,
+every window is compared.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm.hashing import blocks, byte_run_hashes, in_parts, runs, span_hashes, text_bytes, unblocked, window_minima
+from termwise.llm.hashing import blocks, byte_run_hashes, in_parts, mix, runs, span_hashes, text_bytes, unblocked, window_minima
 from termwise.llm.steps import partitions_for, read, row_key, written
 
 WINDOW_BYTES = 400
@@ -32,76 +33,73 @@ MARK_DOUBLINGS = 4
 # Long texts are sampled in parts of so many bytes.
 PART_BYTES = 4 << 20
 
-# A sampled position: the text's row, its place, the windows that it stands
-# for (from ``before`` bytes ahead of it, ``windows`` in number), a hash of
-# all text that these cover, and how far on the next positions are (0: not
-# within every one of those windows).
-_HOPS = (1, 2, 4)
-_POSITION = np.dtype([("row", "i8"), ("at", "u4"), ("before", "u1"), ("windows", "u1"), ("hops", "u1", len(_HOPS)), ("whole", "i8")])
+# A sampled position: the text's row, the windows that the position stands for
+# (from ``first`` on, ``windows`` in number), the ranks at the next offsets
+# (0 where they reach beyond one of those windows), a hash of all text that
+# the windows cover, and what is known of them.
+_OFFSETS = ("second", "third")
+_POSITION = np.dtype([("row", "i8"), ("first", "u4"), ("windows", "u1"), *((c, "u8") for c in _OFFSETS), ("whole", "u8"), ("state", "u1")])
+_OPEN, _REPEATED, _DONE = 0, 1, 2
+
 _WINDOW = np.dtype([("row", "i8"), ("start", "u4"), ("settled", "?")])
-_ALIVE = "row long, at long, first long, last long, hop1 long, hop2 long, hop4 long, whole long, rank long"
+_FOUND = "row long, first long, last long, repeated boolean, rank long, second long, third long, whole long"
 
 
-def _sampled(data: np.ndarray, row: int, base: int, window: int, final: bool) -> tuple[np.ndarray, np.ndarray]:
-    """First ranks and positions of one part of a text."""
+def _sampled(data: np.ndarray, row: int, base: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First ranks and positions of one part of a text, for the windows that
+    start in the part."""
     marks = window_minima(byte_run_hashes(data, MARK_DOUBLINGS), SPREAD)
     starts, counts = runs(marks)
     at = marks[starts]
-    ahead = np.append(at, np.full(2 * max(_HOPS), len(data) + window))
-    place, n = np.arange(len(at)), len(at) if final else int(np.searchsorted(starts, PART_BYTES))
-    windows = np.clip(np.minimum(starts + counts, len(data) - window + 1 if final else PART_BYTES) - starts, 0, None)
+    covered = np.minimum(starts + counts, min(PART_BYTES, len(data) - window + 1)) - starts
+    n = int(np.count_nonzero(covered > 0))
     out = np.zeros(n, _POSITION)
-    out["row"], out["at"], out["before"], out["windows"] = row, base + at[:n], (at - starts)[:n], windows[:n]
-    ends = np.minimum(starts + windows + window - 1, len(data))
-    out["whole"] = span_hashes(data, starts[:n], ends[:n]).view(np.int64)
-    reach = window - 2 * (SPREAD - 1) - (1 << MARK_DOUBLINGS)
-    for i, hop in enumerate(_HOPS):
-        # The pair ends two hops on.
-        inside = ahead[place + 2 * hop] - at <= reach
-        out["hops"][:, i] = np.where(inside, ahead[place + hop] - at, 0)[:n]
+    out["row"], out["first"], out["windows"] = row, base + starts[:n], covered[:n]
+    out["whole"] = span_hashes(data, starts[:n], (starts + covered)[:n] + window - 1)
+    # What lies within this reach of a position lies within all its windows.
+    reach = at[:n] + window - 2 * (SPREAD - 1) - (1 << MARK_DOUBLINGS)
+    ahead = np.append(at, np.full(4, len(data) + window))
+    place = np.arange(n)
+    for column, (start, end) in zip(_OFFSETS, ((1, 2), (2, 4)), strict=True):
+        inside = ahead[place + end] <= reach
+        out[column][inside] = span_hashes(data, ahead[place + start][inside], ahead[place + end][inside])
     return span_hashes(data, at[:n], np.minimum(ahead[1 : n + 1], len(data))), out
 
 
 def sample(data: np.ndarray, row: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """First ranks and positions of a text; a text shorter than a window has
     none."""
-    margin = window + 4 * SPREAD
     for base in range(0, len(data) - window + 1, PART_BYTES):
-        final = base + PART_BYTES > len(data) - window
-        yield _sampled(data[base:] if final else data[base : base + PART_BYTES + margin], row, base, window, final)
+        yield _sampled(data[base : base + PART_BYTES + window + 4 * SPREAD], row, base, window)
 
 
-def _repeated(keys: np.ndarray, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries must still meet those of other batches, and which have a
-    key that stands in several places; of the latter one per key goes on."""
-    order = np.lexsort((places, rows, keys))
-    keys, rows, places = keys[order], rows[order], places[order]
-    first, lengths = runs(keys)
+def _by_kind(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and positions by key and neighbourhood; which positions come
+    first of their kind, and which kinds are known to repeat."""
+    order = np.lexsort((found["first"], found["row"], found["whole"], keys))
+    keys, found = keys[order], found[order]
+    kind = np.concatenate([[True], (keys[1:] != keys[:-1]) | (found["whole"][1:] != found["whole"][:-1])])[: len(keys)]
+    first = np.flatnonzero(kind)
+    lengths = np.diff(first, append=len(keys))
     last = first + lengths - 1
-    several = np.repeat((rows[first] != rows[last]) | (places[first] != places[last]), lengths)
-    leads = np.zeros(len(keys), bool)
-    leads[first] = True
-    return order[leads | ~several], order[several]
-
-
-def _alive(ranks: np.ndarray, found: np.ndarray) -> dict[str, np.ndarray]:
-    at = found["at"].astype(np.int64)
-    first = at - found["before"]
-    hops = {f"hop{h}": found["hops"][:, i].astype(np.int64) for i, h in enumerate(_HOPS)}
-    return {"row": found["row"], "at": at, "first": first, "last": first + found["windows"] - 1, **hops, "whole": found["whole"], "rank": ranks.view(np.int64)}
+    several = (found["row"][first] != found["row"][last]) | (found["first"][first] != found["first"][last])
+    if len(first):
+        several |= np.maximum.reduceat(found["state"], first) == _REPEATED
+    return keys, found, kind, np.repeat(several, lengths)
 
 
-def _padded(columns: dict, schema: dict[str, pa.DataType]) -> pa.RecordBatch:
-    size = len(next(iter(columns.values())))
-    arrays = [pa.array(columns[n], k) if n in columns else pa.nulls(size, k) for n, k in schema.items()]
-    return pa.RecordBatch.from_arrays(arrays, list(schema))
+def _rows(found: np.ndarray, repeated: np.ndarray, ranks: np.ndarray | None = None) -> pa.Table:
+    first = found["first"].astype(np.int64)
+    columns = {"row": found["row"], "first": first, "last": first + found["windows"] - 1, "repeated": repeated}
+    named = {"rank": ranks, "second": found["second"], "third": found["third"], "whole": found["whole"]}
+    columns |= {n: pa.nulls(len(found), pa.int64()) if ranks is None else v.view(np.int64) for n, v in named.items()}
+    return pa.table(columns)
 
 
 def first_ranks(documents: DataFrame, window: int) -> DataFrame:
-    """Positions whose first phrase also stands elsewhere."""
+    """Windows that repeat with all their neighbours (``rank`` null), and one
+    position of each kind where a first rank has several kinds."""
     buckets = 4 * partitions_for(documents)
-    longs = [c.split()[0] for c in _ALIVE.split(", ")]
-    schema = {"bucket": pa.int64(), "keys": pa.binary(), "found": pa.binary()} | dict.fromkeys(longs, pa.int64())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
@@ -110,56 +108,48 @@ def first_ranks(documents: DataFrame, window: int) -> DataFrame:
                 for keys, positions in sample(text_bytes(text.as_py()), row, window):
                     ranks.append(keys)
                     found.append(positions)
-            keys, positions = np.concatenate(ranks), np.concatenate(found)
-            open_, known = _repeated(keys, positions["row"], positions["at"])
-            packed = blocks(keys[open_], buckets, positions[open_])
-            yield _padded({"bucket": packed["bucket"], "keys": packed["keys"], "found": packed["values0"]}, schema)
-            yield _padded(_alive(keys[known], positions[known]), schema)
+            keys, positions, leads, several = _by_kind(np.concatenate(ranks), np.concatenate(found))
+            # Of a kind that repeats here, one position goes on for all; the
+            # others are done and need not meet under their common key.
+            positions["state"] = np.where(several, np.where(leads, _REPEATED, _DONE), _OPEN)
+            done = positions["state"] == _DONE
+            keys[done] = mix(positions["row"][done].view(np.uint64))
+            packed = blocks(keys, buckets, positions)
+            yield pa.RecordBatch.from_arrays(packed.columns, ["bucket", "keys", "found"])
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, positions = unblocked(table, "keys"), unblocked(table, "found", _POSITION)
-        _, shared = _repeated(keys, positions["row"], positions["at"])
-        return pa.table(_alive(keys[shared], positions[shared]))
-
-    scanned = written(
-        documents.select(row_key("doc_id", "text").alias("row"), "text").mapInArrow(scan, f"bucket long, keys binary, found binary, {_ALIVE}"), "positions"
+        keys, found = unblocked(table, "keys"), unblocked(table, "found", _POSITION)
+        done = found["state"] == _DONE
+        keys, left, leads, several = _by_kind(keys[~done], found[~done])
+        first, kinds = runs(keys)
+        mixed = leads & np.repeat(np.add.reduceat(leads, first) > 1, kinds) if len(keys) else leads
+        repeated = np.concatenate([found[done], left[several]])
+        return pa.concat_tables([_rows(repeated, np.ones(len(repeated), bool)), _rows(left[mixed], several[mixed], keys[mixed])])
+
+    scanned = documents.select(row_key("doc_id", "text").alias("row"), "text").mapInArrow(scan, "bucket long, keys binary, found binary")
+    return scanned.groupBy("bucket").applyInArrow(meet, _FOUND)
+
+
+def doubled(positions: DataFrame, offset: str) -> DataFrame:
+    """One round of doubling: rank positions by their rank and the one at
+    ``offset``, and drop those that share the pair with no other kind."""
+    pairs = (
+        positions.groupBy("rank", offset)
+        .agg(F.min("whole").alias("least"), F.max("whole").alias("most"))
+        .filter("least != most")
+        .select("rank", offset, F.xxhash64("rank", offset).alias("new"))
     )
-    met = scanned.filter("bucket IS NOT NULL").select("bucket", "keys", "found").groupBy("bucket").applyInArrow(meet, _ALIVE)
-    return scanned.filter("row IS NOT NULL").select(*longs).unionByName(met).dropDuplicates(["row", "at", "first"])
-
-
-def doubled(alive: DataFrame, hop: int) -> DataFrame:
-    """One round of doubling: rank each position by its own rank and that of
-    the ``hop``-th next one, and drop those that no other position equals.
-
-    Positions with no such neighbour inside their windows keep their rank.
-    """
-    step = F.col(f"hop{hop}")
-    following = alive.select("row", (F.col("at")).alias("target"), F.col("rank").alias("next")).distinct()
-    pairs = alive.filter(step > 0).withColumn("target", F.col("at") + step).join(following, ["row", "target"]).drop("target")
-    place = F.struct("row", "at")
-    ranks = pairs.groupBy("rank", "next").agg(F.min(place).alias("least"), F.max(place).alias("most")).filter("least != most")
-    named = ranks.select("rank", "next", F.xxhash64(F.lit(hop), "least").alias("new"))
-    ranked = pairs.join(named, ["rank", "next"]).drop("rank", "next").withColumnRenamed("new", "rank")
-    return ranked.unionByName(alive.filter(step == 0))
+    return positions.join(pairs, ["rank", offset]).drop("rank", offset).withColumnRenamed("new", "rank")
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """``row, spans, starts``: the windows of each text that also start
     elsewhere, as ranges ``(first, last)`` and as packed single starts."""
-    alive = written(first_ranks(documents, window), "ranks")
-    for hop in _HOPS:
-        alive = written(doubled(alive, hop), "ranks")
-    alive = alive.filter("last >= first")
-
-    # Equal neighbourhoods repeat as a whole.  Where a rank has several kinds
-    # of neighbourhood, one of each kind is compared window by window.
-    place = F.struct("row", "first", "last")
-    kinds = alive.groupBy("rank", "whole").agg(F.min(place).alias("least"), (F.min(place) != F.max(place)).alias("closed"))
-    kinds = written(kinds, "neighbourhoods")
-    closed = alive.join(kinds.filter("closed").select("rank", "whole"), ["rank", "whole"]).select("row", "first", "last")
-    mixed = kinds.groupBy("rank").agg(F.count("*").alias("n")).filter("n > 1").select("rank")
-    asked = kinds.join(mixed, "rank").select("least.*", "closed").groupBy("row").agg(F.collect_list(F.struct("first", "last", "closed")).alias("asked"))
+    ranked = written(first_ranks(documents, window), "ranks")
+    positions = ranked.filter("rank IS NOT NULL")
+    for offset in _OFFSETS:
+        positions = doubled(positions, offset)
+    asked = positions.groupBy("row").agg(F.collect_list(F.struct("first", "last", "repeated")).alias("asked"))
 
     buckets = 4 * partitions_for(documents)
 
@@ -168,7 +158,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFr
             keys, values = [np.empty(0, np.uint64)], [np.empty(0, _WINDOW)]
             for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"], batch["asked"], strict=True):
                 data = text_bytes(text.as_py())
-                for first, last, settled in zip(*(wanted.values.field(c).to_pylist() for c in ("first", "last", "closed")), strict=True):
+                for first, last, settled in zip(*(wanted.values.field(c).to_pylist() for c in ("first", "last", "repeated")), strict=True):
                     starts = np.arange(last - first + 1)
                     keys.append(span_hashes(data[first : last + window], starts, starts + window))
                     found = np.empty(len(starts), _WINDOW)
@@ -179,19 +169,23 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFr
 
     def settle(table: pa.Table) -> pa.Table:
         keys, found = unblocked(table, "keys"), unblocked(table, "found", _WINDOW)
-        _, shared = _repeated(keys, found["row"], found["start"])
-        known = np.isin(keys, keys[found["settled"]])
-        known[shared] = True
-        hits = np.sort(found[known & ~found["settled"]], order=["row", "start"])
+        order = np.lexsort((found["start"], found["row"], keys))
+        keys, found = keys[order], found[order]
+        first, lengths = runs(keys)
+        last = first + lengths - 1
+        again = (found["row"][first] != found["row"][last]) | (found["start"][first] != found["start"][last])
+        if len(first):
+            again |= np.logical_or.reduceat(found["settled"], first)
+        hits = np.sort(found[np.repeat(again, lengths) & ~found["settled"]], order=["row", "start"])
         first, lengths = runs(hits["row"])
         starts = [hits["start"][a : a + n].tobytes() for a, n in zip(first.tolist(), lengths.tolist(), strict=True)]
         return pa.table({"row": hits["row"][first], "starts": pa.array(starts, pa.binary())})
 
     texts = documents.select(row_key("doc_id", "text").alias("row"), "text")
     windows = texts.join(asked, "row").mapInArrow(expand, "bucket long, keys binary, found binary")
-    opened = windows.groupBy("bucket").applyInArrow(settle, "row long, starts binary")
-    spans = closed.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return spans.join(opened.groupBy("row").agg(F.collect_list("starts").alias("starts")), "row", "full")
+    single = written(windows.groupBy("bucket").applyInArrow(settle, "row long, starts binary"), "windows")
+    spans = ranked.filter("rank IS NULL").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return spans.join(single.groupBy("row").agg(F.collect_list("starts").alias("starts")), "row", "full")
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
