@@ -78,7 +78,7 @@ def byte_run_hashes(data: np.ndarray, doublings: int) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash for each stretch of bytes, however they overlap."""
+    """One hash for each stretch of bytes or of hashes, however they overlap."""
     values = (data.astype(np.uint64) + np.uint64(1)) * powers(len(data))
     total = np.concatenate([[np.uint64(0)], np.cumsum(values)])
     # Undoing the power of its start makes a stretch's hash independent of it.

@@ -2,10 +2,11 @@
 
 An index of the whole corpus would fit no task, so passages are dealt to
 shards by content: each window of words goes by the smallest hash among its
-short word runs, which is the same wherever the window occurs.  Windows whose
-mark occurs in one document only are dropped first.  Each shard indexes its
-distinct passages in an FM-index, streams them against it, and reports the
-first document of every window that matches.
+short word runs, which is the same wherever the window occurs.  Neighbouring
+windows with one mark form a passage.  Of equal passages all but those of the
+first document go at once; a passage whose mark stands in no other kind of
+passage repeats nowhere else.  The rest are indexed, each shard in its own
+FM-index, and streamed against it for the first document of every window.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.llm.fm_index import FmIndex
-from termwise.llm.hashing import blocks, in_parts, run_hashes, runs, text_bytes, unblocked, window_minima, word_hashes, word_spans
+from termwise.llm.hashing import blocks, in_parts, mix, run_hashes, runs, span_hashes, text_bytes, unblocked, window_minima, word_hashes, word_spans
 from termwise.llm.steps import partitions_for, read, row_key, written
 
 WINDOW_WORDS = 13
@@ -38,106 +39,91 @@ def passages(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np
     return hashes[marks[starts]], starts, counts
 
 
-def _shared(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places that must still meet those of other batches, and the places
-    whose key is in several rows; of the latter one per key stands for all."""
-    order = np.lexsort((rows, keys))
-    keys, rows = keys[order], rows[order]
-    first, lengths = runs(keys)
-    several = rows[first] != rows[first + lengths - 1] if len(first) else np.empty(0, bool)
-    shared, leads = np.repeat(several, lengths), np.zeros(len(keys), bool)
-    leads[first] = True
-    return order[leads | ~shared], order[shared]
+# A passage: its text's row and document, the windows in it, a hash of all its
+# words, and whether it is known to repeat an earlier document.
+_PASSAGE = np.dtype([("row", "i8"), ("doc_id", "i8"), ("start", "u4"), ("count", "u1"), ("whole", "u8"), ("done", "?")])
 
 
-def _places(rows: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
-    return {"row": rows.view(np.int64), "start": starts.astype(np.int64)}
+def _by_kind(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and passages by key, kind and document; marks those passages done
+    whose kind an earlier document has."""
+    order = np.lexsort((found["doc_id"], found["whole"], keys))
+    keys, found = keys[order], found[order]
+    if len(keys):
+        first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (found["whole"][1:] != found["whole"][:-1])]))
+        least = np.repeat(found["doc_id"][first], np.diff(first, append=len(keys)))
+        found["done"] |= found["doc_id"] > least
+    return keys, found
 
 
 def shared_passages(documents: DataFrame, window: int) -> DataFrame:
-    """``row, start``: passages whose mark other documents have too."""
+    """``row, start, count, done``: passages that an earlier document has
+    whole (``done``), and those whose mark other kinds of passage share."""
     buckets = 4 * partitions_for(documents)
-    names = ["bucket", "keys", "rows", "starts", "row", "start"]
-    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
-            found = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint32)]]
-            for row, text in zip(batch["row"].to_numpy(zero_copy_only=False), batch["text"], strict=True):
-                marks, starts, _ = passages(word_hashes(text_bytes(text.as_py())), window)
-                for column, values in zip(found, (marks, np.full(len(marks), row).view(np.uint64), starts.astype(np.uint32)), strict=True):
-                    column.append(values)
-            keys, rows, starts = map(np.concatenate, found)
-            open_, known = _shared(keys, rows)
-            packed = blocks(keys[open_], buckets, rows[open_], starts[open_])
-            places = _places(rows[known], starts[known])
-            for columns in (dict(zip(names, packed.columns, strict=False)), places):
-                size = len(next(iter(columns.values())))
-                yield pa.RecordBatch.from_arrays([pa.array(columns[n], k) if n in columns else pa.nulls(size, k) for n, k in zip(names, kinds, strict=True)], names)
+            marks, passed = [np.empty(0, np.uint64)], [np.empty(0, _PASSAGE)]
+            for row, doc_id, text in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                words = word_hashes(text_bytes(text.as_py()))
+                keys, starts, counts = passages(words, window)
+                found = np.zeros(len(keys), _PASSAGE)
+                found["row"], found["doc_id"], found["start"], found["count"] = row, doc_id, starts, counts
+                found["whole"] = span_hashes(words, starts, starts + counts + window - 1)
+                marks.append(keys)
+                passed.append(found)
+            keys, found = _by_kind(np.concatenate(marks), np.concatenate(passed))
+            # What is done need not meet under its common key.
+            keys[found["done"]] = mix(found["row"][found["done"]].view(np.uint64))
+            packed = blocks(keys, buckets, found)
+            yield pa.RecordBatch.from_arrays(packed.columns, ["bucket", "keys", "found"])
 
     def meet(table: pa.Table) -> pa.Table:
-        rows, starts = unblocked(table, "rows"), unblocked(table, "starts", np.uint32)
-        _, shared = _shared(unblocked(table, "keys"), rows)
-        return pa.table(_places(rows[shared], starts[shared]))
+        keys, found = unblocked(table, "keys"), unblocked(table, "found", _PASSAGE)
+        done = found["done"]
+        keys, left = _by_kind(keys[~done], found[~done])
+        first, lengths = runs(keys)
+        mixed = np.repeat(left["whole"][first] != left["whole"][first + lengths - 1], lengths)
+        out = np.concatenate([found[done], left[left["done"] | mixed]])
+        return pa.table({"row": out["row"], "start": out["start"].astype(np.int64), "count": out["count"].astype(np.int64), "done": pa.array(out["done"])})
 
-    marked = written(
-        documents.select(row_key("doc_id", "text").alias("row"), "text").mapInArrow(mark, "bucket long, keys binary, rows binary, starts binary, row long, start long"),
-        "marks",
-    )
-    met = marked.filter("bucket IS NOT NULL").drop("row", "start").groupBy("bucket").applyInArrow(meet, "row long, start long")
-    return marked.filter("row IS NOT NULL").select("row", "start").unionByName(met).distinct()
+    rows = documents.select(row_key("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), "text")
+    return rows.mapInArrow(mark, "bucket long, keys binary, found binary").groupBy("bucket").applyInArrow(meet, "row long, start long, count long, done boolean")
 
 
-def _with_text(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    keyed = documents.select("doc_id", "text", row_key("doc_id", "text").alias("row"))
-    return keyed.join(found, "row", how)
-
-
-def first_holders(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``row, start, first``: for passages that start at word ``start``, the
-    smallest ``doc_id`` that has each of their windows.
-
-    Documents without an id count as the last ones.
-    """
-    shared = written(shared_passages(documents, window).groupBy("row").agg(F.collect_list("start").alias("starts")), "shared-passages")
+def first_holders(documents: DataFrame, asked: DataFrame, window: int) -> DataFrame:
+    """``row, start, first``: for the passages ``asked`` (``row, start``), the
+    smallest ``doc_id`` among them that has each of their windows."""
+    wanted = asked.groupBy("row").agg(F.collect_list("start").alias("starts"))
+    # About as many words as a passage has on average.
+    shards = max(1, asked.count() * (window + 5) // SHARD_WORDS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
             out: list[list] = [[] for _ in range(5)]
-            for doc_id, row, text, wanted in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], batch["starts"], strict=True):
-                data = text_bytes(text.as_py())
-                marks, starts, counts = passages(word_hashes(data), window)
-                begins, ends = word_spans(data)
-                which = np.isin(starts, wanted.values.to_numpy())
-                for mark, start, count in zip(marks[which].view(np.int64).tolist(), starts[which].tolist(), counts[which].tolist(), strict=True):
-                    words = data[begins[start] : ends[start + count + window - 2]].tobytes()
-                    for column, value in zip(out, (mark, row, start, _LAST if doc_id is None else doc_id, words), strict=True):
+            for row, doc_id, text, chosen in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"], batch["starts"], strict=True):
+                words = word_hashes(text_bytes(text.as_py()))
+                marks, starts, counts = passages(words, window)
+                which = np.isin(starts, chosen.values.to_numpy())
+                for key, start, count in zip((marks[which] % np.uint64(shards)).tolist(), starts[which].tolist(), counts[which].tolist(), strict=True):
+                    for column, value in zip(out, (key, row, start, doc_id, words[start : start + count + window - 1].tobytes()), strict=True):
                         column.append(value)
-            kinds = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], ["mark", "row", "start", "doc_id", "words"])
-
-    cuts = _with_text(documents, shared, "inner").select("doc_id", "row", "text", "starts").mapInArrow(cut, "mark long, row long, start long, doc_id long, words binary")
-    found = written(cuts.withColumn("passage", F.xxhash64("words")), "passages")
-    distinct = found.groupBy("passage", "mark").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
-    distinct = written(distinct, "distinct-passages")
-    shards = max(1, distinct.count() * (window + 5) // SHARD_WORDS)
+            arrays = [pa.array(c, k) for c, k in zip(out, [pa.int64()] * 4 + [pa.binary()], strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, ["shard", "row", "start", "doc_id", "words"])
 
     def search(table: pa.Table) -> pa.Table:
-        sequences = [word_hashes(np.frombuffer(w.as_py(), np.uint8)) for w in table["words"]]
-        owners = table["doc_id"].to_numpy()
-        index = FmIndex(sequences, owners)
-        lengths = np.array([len(s) for s in sequences])
+        sequences = [np.frombuffer(w.as_py(), np.uint64) for w in table["words"]]
+        owners, lengths = table["doc_id"].to_numpy(), np.array([len(s) for s in sequences])
         # All passages are streamed as one; windows over a border are skipped.
-        _, first = index.first_owners(np.concatenate(sequences), window)
+        _, first = FmIndex(sequences, owners).first_owners(np.concatenate(sequences), window)
         inside = np.concatenate([np.arange(n) for n in lengths]) >= window - 1
-        counts = lengths - window + 1
-        first = np.minimum(first[inside], np.repeat(owners, counts))
-        offsets = np.concatenate([[0], np.cumsum(counts)])
-        return pa.table({"passage": table["passage"], "first": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(first))})
+        offsets = np.concatenate([[0], np.cumsum(lengths - window + 1)])
+        firsts = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(first[inside]))
+        return pa.table({"row": table["row"], "start": table["start"], "first": firsts})
 
-    by_shard = distinct.withColumn("shard", F.pmod("mark", F.lit(shards))).groupBy("shard")
-    firsts = by_shard.applyInArrow(search, "passage long, first array<long>")
-    return found.select("passage", "row", "start").join(firsts, "passage").drop("passage")
+    rows = documents.select(row_key("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), "text")
+    cuts = rows.join(wanted.hint("merge"), "row").mapInArrow(cut, "shard long, row long, start long, doc_id long, words binary")
+    return cuts.groupBy("shard").applyInArrow(search, "row long, start long, first array<long>")
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -146,7 +132,11 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
 
     Null and empty texts have no words; texts shorter than a window stay.
     """
-    firsts = first_holders(documents, window).groupBy("row").agg(F.collect_list(F.struct("start", "first")).alias("found"))
+    shared = written(shared_passages(documents, window), "shared-passages")
+    firsts = written(first_holders(documents, shared.filter("NOT done").select("row", "start"), window), "first-holders")
+    # Documents before all others hold what is done.
+    whole = shared.filter("done").select("row", "start", F.array_repeat(F.lit(-_LAST), F.col("count").cast("int")).alias("first"))
+    found = firsts.unionByName(whole).groupBy("row").agg(F.collect_list(F.struct("start", "first")).alias("found"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
@@ -171,7 +161,8 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
             columns = [batch["doc_id"], pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
-    rows = _with_text(documents, firsts, "left").select(F.col("doc_id").cast("long"), "text", "found")
+    keyed = documents.select(F.col("doc_id").cast("long"), "text", row_key("doc_id", "text").alias("row"))
+    rows = keyed.join(found.hint("merge"), "row", "left").drop("row")
     return rows.mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept string")
 
 
