@@ -186,10 +186,12 @@ def similar_documents(documents: DataFrame, words: int, percent: int) -> DataFra
     sizes = chosen.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("characters") / BLOCK_CHARACTERS)).cast("int").alias("n_blocks"))
     texts = documents.select(row_key("doc_id", "text").alias("row"), "text")
     # Every block meets every other one and itself, in the task (low, high).
+    # Families grow with the corpus, so their side is never broadcast.
     own = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
     dealt = (
         chosen.join(sizes, "family")
         .withColumn("own", own)
+        .hint("merge")
         .join(texts, "row")
         .dropDuplicates(["node"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
