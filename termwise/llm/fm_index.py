@@ -97,16 +97,16 @@ class FmIndex:
             out[which] = np.minimum(self.least[n][low[which]], self.least[n][high[which] - (1 << int(n))])
         return out
 
-    def first_owners(self, sequence: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def first_owners(self, sequence: np.ndarray, length: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Matching statistics of an indexed sequence, up to ``length``.
 
-        For every end position: how many words before it match somewhere
+        For the words at ``ends``: how many words up to there match somewhere
         besides that place itself, and the smallest owner of such a match of
-        full length (the largest integer where there is none).
+        full length (the largest integer where there is none).  Both have a
+        value for every word of the sequence.
         """
         numbers = self.number(sequence)
-        ends = np.arange(len(numbers))
-        low, high = self.starts[numbers], self.starts[numbers + 1]
+        low, high = self.starts[numbers[ends]], self.starts[numbers[ends] + 1]
         matched = np.zeros(len(numbers), np.int64)
         first = np.full(len(numbers), np.iinfo(np.int64).max)
         for step in range(1, length + 1):

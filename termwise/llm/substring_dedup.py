@@ -114,9 +114,10 @@ def first_holders(documents: DataFrame, asked: DataFrame, window: int) -> DataFr
     def search(table: pa.Table) -> pa.Table:
         sequences = [np.frombuffer(w.as_py(), np.uint64) for w in table["words"]]
         owners, lengths = table["doc_id"].to_numpy(), np.array([len(s) for s in sequences])
-        # All passages are streamed as one; windows over a border are skipped.
-        _, first = FmIndex(sequences, owners).first_owners(np.concatenate(sequences), window)
-        inside = np.concatenate([np.arange(n) for n in lengths]) >= window - 1
+        # All passages are streamed as one, but for windows over a border.
+        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        inside = np.flatnonzero(within >= window - 1)
+        _, first = FmIndex(sequences, owners).first_owners(np.concatenate(sequences), window, inside)
         offsets = np.concatenate([[0], np.cumsum(lengths - window + 1)])
         firsts = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(first[inside]))
         return pa.table({"row": table["row"], "start": table["start"], "first": firsts})
@@ -156,8 +157,12 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
                 covered = np.cumsum(change)[:-1] > 0
                 totals.append(len(begins))
                 removed.append(int(covered.sum()))
-                raw = data.tobytes()
-                kept.append(b" ".join(raw[a:b] for a, b in zip(begins[~covered].tolist(), ends[~covered].tolist(), strict=True)))
+                # Each kept word goes on with the one byte after it, as a space.
+                spaced, inside = np.append(data, np.uint8(0x20)), np.zeros(len(data) + 2, np.int8)
+                spaced[ends] = 0x20
+                inside[begins[~covered]] += 1
+                inside[ends[~covered] + 1] -= 1
+                kept.append(spaced[np.cumsum(inside[:-1], dtype=np.int8) > 0][:-1].tobytes())
             columns = [batch["doc_id"], pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
