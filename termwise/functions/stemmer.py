@@ -4,11 +4,10 @@ The stemmer runs over a DataFrame of distinct tokens, one projection per
 step of the algorithm, so the whole dictionary is computed inside the JVM
 with whole-stage code generation and no Python workers.
 
-Each row carries the word being stemmed and the lengths of its regions R1
-and R2.  A region is always a suffix of the word, so "suffix S lies in R1"
-is simply ``word ends with S and len(R1) >= len(S)``.  Region lengths are
-updated the way the widely used Python implementation of the algorithm
-updates its region strings, so both give the same stems.
+The regions R1 and R2 start at fixed positions of the word.  Each row carries
+the word being stemmed and how many letters it has from either position on,
+so "suffix S lies in R1" is simply ``word ends with S and r1 >= len(S)``.  The
+number is negative once the word has become shorter than that.
 
 Rules per step are chosen by the longest matching suffix; when that suffix
 fails its condition the step leaves the word unchanged.
@@ -104,26 +103,18 @@ def _cut(w: Column, k: int) -> Column:
     return w.substr(F.lit(1), F.length(w) - k)
 
 
-def _shrink(r: Column, k: int) -> Column:
-    return F.greatest(r - k, F.lit(0))
-
-
 def _remove(k: int) -> Callable[[Column, Column, Column], Triple]:
     def act(w: Column, r1: Column, r2: Column) -> Triple:
-        return _cut(w, k), _shrink(r1, k), _shrink(r2, k)
+        return _cut(w, k), r1 - k, r2 - k
 
     return act
 
 
-def _replace(suffix: str, rep: str, r2_when_short: int = 0) -> Callable[[Column, Column, Column], Triple]:
-    """Replace ``suffix`` by ``rep``; the caller guarantees the suffix is in R1."""
-    n = len(suffix)
+def _replace(suffix: str, rep: str) -> Callable[[Column, Column, Column], Triple]:
+    change = len(rep) - len(suffix)
 
     def act(w: Column, r1: Column, r2: Column) -> Triple:
-        new_w = F.concat(_cut(w, n), F.lit(rep))
-        new_r1 = F.when(r1 >= n, r1 - n + len(rep)).otherwise(F.lit(0))
-        new_r2 = F.when(r2 >= n, r2 - n + len(rep)).otherwise(F.lit(r2_when_short))
-        return new_w, new_r1, new_r2
+        return F.concat(_cut(w, len(suffix)), F.lit(rep)), r1 + change, r2 + change
 
     return act
 
@@ -189,8 +180,8 @@ def _ie(w: Column, r1: Column, r2: Column) -> Triple:
     long_stem = F.length(w) > 4
     return (
         F.when(long_stem, _cut(w, 2)).otherwise(_cut(w, 1)),
-        F.when(long_stem, _shrink(r1, 2)).otherwise(_shrink(r1, 1)),
-        F.when(long_stem, _shrink(r2, 2)).otherwise(_shrink(r2, 1)),
+        F.when(long_stem, r1 - 2).otherwise(r1 - 1),
+        F.when(long_stem, r2 - 2).otherwise(r2 - 1),
     )
 
 
@@ -218,17 +209,17 @@ _STEP2 = [
     _r1_rule("entli", _remove(2)),
     _r1_rule("izer", _replace("izer", "ize")),
     _r1_rule("ization", _replace("ization", "ize")),
-    _r1_rule("ational", _replace("ational", "ate", 1)),
-    _r1_rule("ation", _replace("ation", "ate", 1)),
-    _r1_rule("ator", _replace("ator", "ate", 1)),
+    _r1_rule("ational", _replace("ational", "ate")),
+    _r1_rule("ation", _replace("ation", "ate")),
+    _r1_rule("ator", _replace("ator", "ate")),
     _r1_rule("alism", _replace("alism", "al")),
     _r1_rule("aliti", _replace("aliti", "al")),
     _r1_rule("alli", _replace("alli", "al")),
     _r1_rule("fulness", _remove(4)),
     _r1_rule("ousli", _replace("ousli", "ous")),
     _r1_rule("ousness", _replace("ousness", "ous")),
-    _r1_rule("iveness", _replace("iveness", "ive", 1)),
-    _r1_rule("iviti", _replace("iviti", "ive", 1)),
+    _r1_rule("iveness", _replace("iveness", "ive")),
+    _r1_rule("iviti", _replace("iviti", "ive")),
     _r1_rule("biliti", _replace("biliti", "ble")),
     _r1_rule("bli", _replace("bli", "ble")),
     _r1_rule("ogi", _remove(1), extra=lambda w, r1, r2: w.endswith("logi")),
@@ -285,21 +276,12 @@ def _after_1b() -> list[Column]:
     add_e = F.concat(w, F.lit("e"))
     ends_abz = w.rlike("(at|bl|iz)$")
     ends_double = w.rlike("(" + "|".join(_DOUBLES) + ")$")
-    short_word = (r1 == 0) & (w.rlike(_SHORT_END) | w.rlike(_SHORT_TWO))
-    grow_r2 = ((F.length(w) + 1) > 5) | ((r1 + 1) >= 3)
-    new_w = (
-        F.when(fired & ends_abz, add_e)
-        .when(fired & ends_double, _cut(w, 1))
-        .when(fired & short_word, add_e)
-        .otherwise(w)
-    )
-    new_r1 = F.when(fired & ends_abz, r1 + 1).when(fired & ends_double, _shrink(r1, 1)).otherwise(r1)
-    new_r2 = (
-        F.when(fired & ends_abz, F.when(grow_r2, r2 + 1).otherwise(r2))
-        .when(fired & ends_double, _shrink(r2, 1))
-        .otherwise(r2)
-    )
-    return [new_w.alias(_W), new_r1.alias(_R1), new_r2.alias(_R2)]
+    short_word = (r1 <= 0) & (w.rlike(_SHORT_END) | w.rlike(_SHORT_TWO))
+    undouble = fired & ~ends_abz & ends_double
+    restore = fired & ~undouble & (ends_abz | short_word)
+    new_w = F.when(undouble, _cut(w, 1)).when(restore, add_e).otherwise(w)
+    change = F.when(undouble, -1).when(restore, 1).otherwise(0)
+    return [new_w.alias(_W), (r1 + change).alias(_R1), (r2 + change).alias(_R2)]
 
 
 def _step1c() -> list[Column]:

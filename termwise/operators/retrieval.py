@@ -16,12 +16,12 @@ candidate list is ever gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.functions.text import tokens_of_text
 from termwise.operators.analysis import drop_stop_words, identity_dictionary, stem_dictionary
-from termwise.operators.sizing import is_small, spread_by
+from termwise.operators.sizing import broadcast_if_small, is_small, spread_by
 from termwise.session import materialize
 
 # Score precision at which two scores count as tied (then doc_id decides).
@@ -114,6 +114,9 @@ def matches(q_weighted: DataFrame, weights: DataFrame, key: str = "qkey") -> Dat
     """
     d = weights.select("doc_id", "term", F.col("weight").alias("d_weight"))
     q = q_weighted.select(key, "term", "q_weight")
+    # Only postings of terms that are asked for are moved.
+    asked = broadcast_if_small(q.select("term").distinct())
+    d = d.join(asked, "term", "left_semi")
     if is_small(q):
         # With the postings hash-partitioned by document, the broadcast join
         # keeps that partitioning: sums per (query, document) then need no
@@ -162,7 +165,7 @@ def cosine_scores(q_weighted: DataFrame, weights: DataFrame, norms: DataFrame, k
     return scored.select(key, "doc_id", score.alias("score"))
 
 
-def rank_top_k(scores: DataFrame, k: int = DEFAULT_K, ascending: bool = True, key: str = "qkey") -> DataFrame:
+def rank_top_k(scores: DataFrame, k: int | Column = DEFAULT_K, ascending: bool = True, key: str = "qkey") -> DataFrame:
     """First ``k`` documents per query; scores equal to 9 decimals tie and
     go to the smaller ``doc_id``.  NULL scores are not ranked."""
     s = F.round("score", TIE_DECIMALS)
@@ -170,6 +173,6 @@ def rank_top_k(scores: DataFrame, k: int = DEFAULT_K, ascending: bool = True, ke
     return (
         scores.filter(F.col("score").isNotNull())
         .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= F.lit(k))
+        .filter(F.col("rank") <= k)
         .select(key, "rank", "doc_id", "score")
     )

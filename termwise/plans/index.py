@@ -44,11 +44,12 @@ from termwise.operators.analysis import (
 from termwise.operators.sizing import spread_by
 from termwise.session import work_dir
 from termwise.sources.corpus import DEFAULT_FOLDER, normalize_folder, require_folder, scan_corpus, scan_quarantine
+from termwise.sources.tables import input_versions
 
 STEMMER_NAME = "english-snowball-porter2"
 # Layout version of a build folder; part of the reuse key, so builds written
 # by an older layout are never mistaken for current ones.
-INDEX_FORMAT = 2
+INDEX_FORMAT = 3
 INDEX_TABLES = (
     "stop_words",
     "token_counts",
@@ -299,7 +300,7 @@ def open_index(
     settings: AnalysisSettings = AnalysisSettings(),
 ) -> SavedIndex:
     """Reuse the saved index of these inputs and settings, or build it."""
-    sources = sorted(corpus_files.inputFiles()) + sorted(stop_words.inputFiles())
+    sources = input_versions(corpus_files) + input_versions(stop_words)
     key = sources + [json.dumps(settings.to_json(), sort_keys=True)]
     return reuse_or_build(
         spark, key, lambda location: build_index(spark, corpus_files, stop_words, location, settings, sources)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,8 @@ from termwise.functions.text import tokens_of_text
 from termwise.functions.time import utc_day
 from termwise.operators import requests as rq
 from termwise.operators import retrieval as rt
-from termwise.plans.index import SavedIndex
+from termwise.operators.analysis import stop_word_set
+from termwise.plans.index import AnalysisSettings, SavedIndex
 from termwise.plans.indexing import corpus_index
 from termwise.session import fresh_dir, materialize, work_dir
 from termwise.sources import tables
@@ -92,8 +94,9 @@ class RequestBatch:
         asked = self.keyed_requests.select(
             F.col("request_id").alias("query_id"), "qkey", rq.requested_k().alias("k")
         ).filter(F.col("k").isNotNull() & F.col("qkey").isNotNull())
-        deepest = asked.agg(F.max("k")).first()[0] or rt.DEFAULT_K
-        top = rt.rank_top_k(self.overlap_scores(), int(deepest), ascending=True)
+        # Each text is ranked only as deep as its own deepest request.
+        deepest = asked.groupBy("qkey").agg(F.max("k").alias("deepest"))
+        top = rt.rank_top_k(self.overlap_scores().join(deepest, "qkey"), F.col("deepest"), ascending=True)
         return asked.join(top, "qkey").filter(F.col("rank") <= F.col("k")).select(*RANKED)
 
     def rejections(self) -> DataFrame:
@@ -152,7 +155,7 @@ def _saved_analysis(index: SavedIndex, requests: DataFrame) -> tuple[DataFrame,
     built on first use; None when the log is not read from files."""
     if requests.isStreaming:
         return None
-    files = sorted(requests.inputFiles())
+    files = tables.input_versions(requests)
     if not files:
         return None
     spark = requests.sparkSession
@@ -166,9 +169,26 @@ def _saved_analysis(index: SavedIndex, requests: DataFrame) -> tuple[DataFrame,
         folder = max(r["f"] for r in done).rsplit("/_complete/", 1)[0]
         return tuple(spark.read.parquet(f"{folder}/{name}") for name in ANALYSIS_LAYOUT)
     folder = f"{base}/build-{uuid.uuid4().hex[:12]}"
-    tables = _analyse(index, rq.dedupe_requests(requests), folder)
+    analysed = _analyse(index, rq.dedupe_requests(requests), folder)
     spark.createDataFrame([("ok",)], "v string").coalesce(1).write.text(f"{folder}/_complete")
-    return tables
+    return analysed
+
+
+@dataclass(frozen=True)
+class _Analysis:
+    """What analysing requests needs of an index: no corpus."""
+
+    stop_words: DataFrame
+    settings: AnalysisSettings
+    location: str
+
+
+def _analysed_requests(spark: SparkSession, tables_dir: str) -> RequestBatch:
+    """The request log's analysis for jobs that never look at the corpus."""
+    listed = tables.stop_words(spark, tables_dir)
+    settings = AnalysisSettings()
+    location = "\n".join([*tables.input_versions(listed), str(settings.to_json())])
+    return RequestBatch(_Analysis(stop_word_set(listed), settings, location), tables.search_requests(spark, tables_dir))
 
 
 def _batch(spark: SparkSession, tables_dir: str) -> RequestBatch:
@@ -225,7 +245,7 @@ def score_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def query_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = _batch(spark, tables_dir)
+    b = _analysed_requests(spark, tables_dir)
     return b.per_request(b.term_counts).select("query_id", "term", "qn")
 
 
@@ -282,21 +302,20 @@ def request_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _text_problems(b: RequestBatch) -> DataFrame:
-    ans = b.answerability()
-    j = b.keyed_requests.join(ans.withColumnRenamed("query_id", "request_id"), "request_id")
+    # A text without terms has no ``qkey``.
     reason = (
         F.when(F.col("query_text").isNull(), F.lit("null_text"))
         .when(rq.is_blank("query_text"), F.lit("blank_text"))
         .when(rq.requested_k().isNull(), F.lit("bad_top_k"))
-        .when(F.col("terms") == 0, F.lit("no_terms"))
+        .when(F.col("qkey").isNull(), F.lit("no_terms"))
     )
-    return j.select("request_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return b.keyed_requests.select("request_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that cannot be answered as asked; also written to a
     quarantine folder."""
-    b = _batch(spark, tables_dir)
+    b = _analysed_requests(spark, tables_dir)
     target = fresh_dir(spark, "request-quarantine")
     _text_problems(b).write.parquet(target)
     log.info("request quarantine written to %s", target)
@@ -326,7 +345,7 @@ def popular_queries(spark: SparkSession, tables_dir: str, n: int = 100) -> DataF
 
 
 def query_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = _batch(spark, tables_dir)
+    b = _analysed_requests(spark, tables_dir)
     per_text = b.term_counts.groupBy("qkey").agg(F.sum("qn").cast("bigint").alias("terms"))
     per_req = b.keyed_requests.select("qkey").join(per_text, "qkey", "left")
     return per_req.groupBy(F.coalesce("terms", F.lit(0)).cast("bigint").alias("terms")).agg(

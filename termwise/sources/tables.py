@@ -74,3 +74,16 @@ def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stop_words")
+
+
+def input_versions(df: DataFrame) -> list[str]:
+    """Path, size and modification time of every file that ``df`` reads.
+
+    Saved results are keyed by these, so a file replaced in place counts as
+    new input.  Only file metadata is read.
+    """
+    files = df.inputFiles()
+    if not files:
+        return []
+    listed = df.sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+    return sorted(f"{path} {length} {modified.timestamp()}" for path, length, modified in listed.collect())

@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.operators.analysis import stem_dictionary
-from termwise.operators.changes import dedupe_changes, file_name_of, latest_per_path, valid_events
+from termwise.operators.changes import dedupe_changes, file_name_of, latest_per_path, quarantined_events, valid_events
 from termwise.plans.index import kept_token_counts, token_count_rows
 from termwise.plans.indexing import corpus_index
 from termwise.session import materialize
 from termwise.sources import tables
 from termwise.sources.corpus import normalize_folder
-from termwise.streaming.runner import CHANGE_LATENESS, read_stream, run_to_end, stream_home
+from termwise.streaming.runner import read_stream, run_to_end, stream_home
 
 BUCKETS = 16
 CORPUS_COLUMNS = ["path", "file_name", "size_bytes", "modified_at", "content"]
@@ -41,12 +41,9 @@ def _newer(e_at: Column, e_id: Column, c_at: Column, c_id: Column) -> Column:
     return c_at.isNull() | (e_at > c_at) | ((e_at == c_at) & (e_id > c_id))
 
 
-def _deduped_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (
-        read_stream(spark, tables_dir, "corpus_changes")
-        .withWatermark("arrived_at", CHANGE_LATENESS)
-        .dropDuplicatesWithinWatermark(["change_id"])
-    )
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Merging goes by event stamp, so copies and late events need no state here.
+    return read_stream(spark, tables_dir, "corpus_changes")
 
 
 def _dynamic_overwrite(df: DataFrame, path: str) -> None:
@@ -122,9 +119,10 @@ def stream_corpus_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{home}/changed"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        quarantined_events(dedupe_changes(batch)).write.mode("overwrite").parquet(f"{home}/quarantine/batch_id={batch_id}")
         merge_into_corpus(batch, table, f"{home}/staging/batch_id={batch_id}")
 
-    run_to_end(_deduped_feed(spark, tables_dir).writeStream.foreachBatch(upsert), f"{home}/cp")
+    run_to_end(_feed(spark, tables_dir).writeStream.foreachBatch(upsert), f"{home}/cp")
     return current_corpus(tables.corpus_files(spark, tables_dir), _read_or_none(spark, table))
 
 
@@ -250,7 +248,7 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
         rows.write.mode("overwrite").parquet(f"{scratch}/merged")
         _dynamic_overwrite(spark.read.parquet(f"{scratch}/merged"), table)
 
-    run_to_end(_deduped_feed(spark, tables_dir).writeStream.foreachBatch(apply), f"{home}/cp")
+    run_to_end(_feed(spark, tables_dir).writeStream.foreachBatch(apply), f"{home}/cp")
     base = idx.terms.select("term", F.col("df").alias("delta"))
     deltas = _read_or_none(spark, f"{home}/delta")
     if deltas is not None:

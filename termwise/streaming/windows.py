@@ -6,47 +6,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termwise.operators.changes import valid_events
-from termwise.streaming.runner import CHANGE_LATENESS, read_stream, run_to_end, stream_home
-
-
-def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Windows still held in the aggregation state when the input ran out."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    ops = [r.operatorId for r in meta.filter(F.col("operatorName") == "stateStoreSave").collect()]
-    if not ops:
-        return None
-    return spark.read.format("statestore").option("operatorId", ops[0]).load(checkpoint)
+from termwise.streaming.runner import CHANGE_LATENESS, REQUEST_LATENESS, read_stream, run_to_end, stream_home
 
 
 def hourly_request_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per UTC hour, counted once per request id.
 
-    Closed windows are appended to the output table as the watermark passes
-    them; windows still open when the log is exhausted are read from the
-    aggregation state, so the result covers the whole log.
+    The stream appends each batch's requests, as id and hour, to a log.  Hours are counted from the
+    log by distinct id, so a request counts however late it arrives and a
+    copy never does.  A replayed batch rewrites only its own folder.
     """
     home = stream_home(spark, "hourly-requests", tables_dir)
-    requests = read_stream(spark, tables_dir, "search_requests")
-    counts = (
-        requests.withWatermark("submitted_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy(F.window("submitted_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "requests")
+    seen = (
+        read_stream(spark, tables_dir, "search_requests")
+        .withWatermark("submitted_at", REQUEST_LATENESS)
+        .select("request_id", F.window("submitted_at", "1 hour").alias("hour"))
+        .select("request_id", F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"))
     )
-    run_to_end(counts.writeStream.outputMode("append").format("parquet").option("path", f"{home}/out"), f"{home}/cp")
-    closed = spark.read.schema("window_start timestamp, window_end timestamp, requests bigint").parquet(f"{home}/out")
-    state = _open_windows(spark, f"{home}/cp")
-    if state is None:
-        return closed
-    # The aggregation state holds one count buffer per open window.
-    count_field = state.schema["value"].dataType.fieldNames()[0]
-    still_open = state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.window.end").alias("window_end"),
-        F.col("value").getField(count_field).cast("bigint").alias("requests"),
-    )
-    return closed.unionByName(still_open.join(closed.select("window_start"), "window_start", "left_anti"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates(["request_id"]).write.mode("overwrite").parquet(f"{home}/log/batch_id={batch_id}")
+
+    run_to_end(seen.writeStream.outputMode("append").foreachBatch(append), f"{home}/cp")
+    logged = spark.read.parquet(f"{home}/log").dropDuplicates(["request_id"])
+    return logged.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def hourly_change_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,189 +1,100 @@
 """Plain-Python English Snowball (Porter2) stemmer used only by the tests.
 
-It keeps R1 and R2 as strings and works on one word at a time, a different
-formulation from the library's column expressions, so agreement between the
-two over a whole corpus vocabulary is a meaningful check.
+Written from the published rules, one word at a time, with R1 and R2 as
+positions in the word.  The library computes the same with column
+expressions, so agreement over a corpus vocabulary is a meaningful check.
 """
 
 from __future__ import annotations
 
-from termwise.functions.stemmer import SPECIAL_WORDS
+import re
 
-VOWELS = "aeiouy"
-DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
-LI_ENDING = "cdeghkmnrt"
+# Whole words with a stem of their own, and words that keep their form.
+EXCEPTIONS = {"skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie", "idly": "idl"}
+EXCEPTIONS |= {"gently": "gentl", "ugly": "ugli", "early": "earli", "only": "onli", "singly": "singl"}
+EXCEPTIONS |= {w: w for w in ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes")}
+# Words that are left alone once step 1a is done.
+AFTER_1A = {"inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed"}
 
+STEP_2 = {
+    "tional": "tion", "enci": "ence", "anci": "ance", "abli": "able", "entli": "ent", "izer": "ize", "ization": "ize",
+    "ational": "ate", "ation": "ate", "ator": "ate", "alism": "al", "aliti": "al", "alli": "al", "fulness": "ful",
+    "ousli": "ous", "ousness": "ous", "iveness": "ive", "iviti": "ive", "biliti": "ble", "bli": "ble", "ogi": "og",
+    "fulli": "ful", "lessli": "less", "li": "",
+}
+STEP_3 = {
+    "tional": "tion", "ational": "ate", "alize": "al", "icate": "ic", "iciti": "ic", "ical": "ic", "ful": "", "ness": "",
+    "ative": "",
+}
+STEP_4 = "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split()
 
-def _regions(word: str) -> tuple[str, str]:
-    def after_pair(s: str) -> str:
-        for i in range(1, len(s)):
-            if s[i] not in VOWELS and s[i - 1] in VOWELS:
-                return s[i + 1 :]
-        return ""
 
-    if word.startswith(("gener", "arsen")):
-        r1 = word[5:]
-    elif word.startswith("commun"):
-        r1 = word[6:]
-    else:
-        r1 = after_pair(word)
-    return r1, after_pair(r1)
+def _region(word: str, start: int) -> int:
+    """Where the text after the first non-vowel that follows a vowel begins."""
+    found = re.search("[aeiouy][^aeiouy]", word[start:])
+    return start + found.end() if found else len(word)
 
 
-def _swap(s: str, suffix: str, rep: str) -> str:
-    return s[: len(s) - len(suffix)] + rep
+def _ends_short(word: str) -> bool:
+    return bool(re.search("[^aeiouy][aeiouy][^aeiouywxY]$|^[aeiouy][^aeiouy]$", word))
 
 
-def _swap_region(r: str, suffix: str, rep: str, short: str = "") -> str:
-    return _swap(r, suffix, rep) if len(r) >= len(suffix) else short
-
-
-def _short_end(word: str) -> bool:
-    return (
-        len(word) >= 3
-        and word[-1] not in VOWELS
-        and word[-1] not in "wxY"
-        and word[-2] in VOWELS
-        and word[-3] not in VOWELS
-    ) or (len(word) == 2 and word[0] in VOWELS and word[1] not in VOWELS)
+def _longest(word: str, suffixes) -> str | None:
+    return max((s for s in suffixes if word.endswith(s)), key=len, default=None)
 
 
 def stem(word: str) -> str:
     if len(word) <= 2:
         return word
-    if word in SPECIAL_WORDS:
-        return SPECIAL_WORDS[word]
-    chars = list(word)
-    if chars[0] == "y":
-        chars[0] = "Y"
-    for i in range(1, len(chars)):
-        if chars[i - 1] in VOWELS and chars[i] == "y":
-            chars[i] = "Y"
-    word = "".join(chars)
-    r1, r2 = _regions(word)
-
-    def cut(k: int) -> None:
-        nonlocal word, r1, r2
-        word, r1, r2 = word[:-k], r1[:-k], r2[:-k]
-
-    # Step 1a
-    for suffix in ("sses", "ied", "ies", "us", "ss", "s"):
-        if word.endswith(suffix):
-            if suffix == "sses":
-                cut(2)
-            elif suffix in ("ied", "ies"):
-                cut(2 if len(word) - len(suffix) > 1 else 1)
-            elif suffix == "s":
-                if any(c in VOWELS for c in word[:-2]):
-                    cut(1)
-            break
-
-    # Step 1b
-    for suffix in ("eedly", "ingly", "edly", "eed", "ing", "ed"):
-        if word.endswith(suffix):
-            if suffix in ("eed", "eedly"):
-                if r1.endswith(suffix):
-                    word = _swap(word, suffix, "ee")
-                    r1 = _swap_region(r1, suffix, "ee")
-                    r2 = _swap_region(r2, suffix, "ee")
-            elif any(c in VOWELS for c in word[: -len(suffix)]):
-                cut(len(suffix))
-                if word.endswith(("at", "bl", "iz")):
-                    word += "e"
-                    r1 += "e"
-                    if len(word) > 5 or len(r1) >= 3:
-                        r2 += "e"
-                elif word.endswith(DOUBLES):
-                    cut(1)
-                elif r1 == "" and _short_end(word):
-                    word += "e"
-            break
-
-    # Step 1c
-    if len(word) > 2 and word[-1] in "yY" and word[-2] not in VOWELS:
-        word = word[:-1] + "i"
-        r1 = r1[:-1] + "i" if r1 else ""
-        r2 = r2[:-1] + "i" if r2 else ""
-
-    # Step 2
-    step2 = {
-        "ization": ("ize", ""), "ational": ("ate", "e"), "fulness": None, "ousness": ("ous", ""),
-        "iveness": ("ive", "e"), "tional": None, "biliti": ("ble", ""), "lessli": None,
-        "entli": None, "ation": ("ate", "e"), "alism": ("al", ""), "aliti": ("al", ""),
-        "ousli": ("ous", ""), "iviti": ("ive", "e"), "fulli": None, "enci": None, "anci": None,
-        "abli": None, "izer": ("ize", ""), "ator": ("ate", "e"), "alli": ("al", ""),
-        "bli": ("ble", ""), "ogi": None, "li": None,
-    }
-    for suffix in sorted(step2, key=len, reverse=True):
-        if word.endswith(suffix):
-            if r1.endswith(suffix):
-                if suffix in ("tional", "entli", "fulli", "lessli"):
-                    cut(2)
-                elif suffix == "fulness":
-                    cut(4)
-                elif suffix in ("enci", "anci", "abli"):
-                    word = word[:-1] + "e"
-                    r1 = r1[:-1] + "e" if r1 else ""
-                    r2 = r2[:-1] + "e" if r2 else ""
-                elif suffix == "ogi":
-                    if word[-4] == "l":
-                        cut(1)
-                elif suffix == "li":
-                    if word[-3] in LI_ENDING:
-                        cut(2)
-                else:
-                    rep, short = step2[suffix]
-                    word = _swap(word, suffix, rep)
-                    r1 = _swap_region(r1, suffix, rep)
-                    r2 = _swap_region(r2, suffix, rep, short)
-            break
-
-    # Step 3
-    for suffix in ("ational", "tional", "alize", "icate", "iciti", "ative", "ical", "ness", "ful"):
-        if word.endswith(suffix):
-            if r1.endswith(suffix):
-                if suffix == "tional":
-                    cut(2)
-                elif suffix == "ational":
-                    word = _swap(word, suffix, "ate")
-                    r1 = _swap_region(r1, suffix, "ate")
-                    r2 = _swap_region(r2, suffix, "ate")
-                elif suffix == "alize":
-                    cut(3)
-                elif suffix in ("icate", "iciti", "ical"):
-                    word = _swap(word, suffix, "ic")
-                    r1 = _swap_region(r1, suffix, "ic")
-                    r2 = _swap_region(r2, suffix, "ic")
-                elif suffix in ("ful", "ness"):
-                    cut(len(suffix))
-                elif suffix == "ative" and r2.endswith(suffix):
-                    cut(5)
-            break
-
-    # Step 4
-    step4 = (
-        "ement", "ance", "ence", "able", "ible", "ment", "ant", "ent", "ism", "ate",
-        "iti", "ous", "ive", "ize", "ion", "al", "er", "ic",
-    )
-    for suffix in step4:
-        if word.endswith(suffix):
-            if r2.endswith(suffix):
-                if suffix == "ion":
-                    if word[-4] in "st":
-                        cut(3)
-                else:
-                    cut(len(suffix))
-            break
-
-    # Step 5
-    if r2.endswith("l") and word[-2] == "l":
-        word = word[:-1]
-    elif r2.endswith("e"):
+    if word in EXCEPTIONS:
+        return EXCEPTIONS[word]
+    word = re.sub("([aeiouy])y", r"\1Y", re.sub("^y", "Y", word))
+    prefix = re.match("gener|commun|arsen", word)
+    p1 = prefix.end() if prefix else _region(word, 0)
+    p2 = _region(word, p1)
+
+    found = _longest(word, ("sses", "ied", "ies", "us", "ss", "s"))
+    if found == "sses":
+        word = word[:-2]
+    elif found in ("ied", "ies"):
+        word = word[:-2] if len(word) > 4 else word[:-1]
+    elif found == "s" and re.search("[aeiouy]", word[:-2]):
         word = word[:-1]
-    elif r1.endswith("e"):
-        if len(word) >= 4 and (
-            word[-2] in VOWELS or word[-2] in "wxY" or word[-3] not in VOWELS or word[-4] in VOWELS
-        ):
+    if word in AFTER_1A:
+        return word
+
+    found = _longest(word, ("eed", "eedly", "ed", "edly", "ing", "ingly"))
+    if found in ("eed", "eedly"):
+        if len(word) - len(found) >= p1:
+            word = word[: -len(found)] + "ee"
+    elif found and re.search("[aeiouy]", word[: -len(found)]):
+        word = word[: -len(found)]
+        if word.endswith(("at", "bl", "iz")):
+            word += "e"
+        elif re.search("(bb|dd|ff|gg|mm|nn|pp|rr|tt)$", word):
             word = word[:-1]
+        elif p1 >= len(word) and _ends_short(word):
+            word += "e"
+
+    word = re.sub("(.[^aeiouy])[yY]$", r"\1i", word) if len(word) > 2 else word
 
+    found = _longest(word, STEP_2)
+    if found and len(word) - len(found) >= p1:
+        before = word[: -len(found)]
+        if (found != "ogi" or before.endswith("l")) and (found != "li" or re.search("[cdeghkmnrt]$", before)):
+            word = before + STEP_2[found]
+
+    found = _longest(word, STEP_3)
+    if found and len(word) - len(found) >= (p2 if found == "ative" else p1):
+        word = word[: -len(found)] + STEP_3[found]
+
+    found = _longest(word, STEP_4)
+    if found and len(word) - len(found) >= p2 and (found != "ion" or re.search("[st]ion$", word)):
+        word = word[: -len(found)]
+
+    last = len(word) - 1
+    if word.endswith("e") and (last >= p2 or (last >= p1 and not _ends_short(word[:-1]))):
+        word = word[:-1]
+    elif word.endswith("ll") and last >= p2:
+        word = word[:-1]
     return word.replace("Y", "y")

@@ -3,6 +3,7 @@ and restart, they end with the same rows as their batch counterparts."""
 
 import shutil
 import tempfile
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -132,6 +133,12 @@ def test_replayed_batch_changes_nothing(spark, odd_dir, job, name):
     from termwise.streaming.runner import stream_home
 
     d = _split_copy(odd_dir, {"corpus_changes": [("arrived_at", "ascending")]}, 3)
+    # The last file arrives after the first run, so the batch replayed has events.
+    feed = Path(d, "corpus_changes.parquet")
+    last = max(feed.glob("*.parquet"))
+    held = last.rename(Path(d, "held"))
+    job(spark, d)
+    held.rename(last)
     before = sorted(job(spark, d).collect(), key=lambda r: r[0])
     assert _forget_last_commit(stream_home(spark, name, d)) >= 1
     after = sorted(job(spark, d).collect(), key=lambda r: r[0])

@@ -39,6 +39,7 @@ KNOWN_STEMS = {
     "driving": "drive", "relational": "relat", "skies": "sky", "dying": "die", "news": "news", "innings": "inning",
     "proceeding": "proceed", "communication": "communic", "arsenal": "arsenal", "gas": "gas", "by": "by",
     "test_2": "test_2", "1990s": "1990s", "crying": "cri", "sayings": "say", "abilities": "abil",
+    "realize": "realiz", "realizer": "realiz", "realization": "realiz", "hoping": "hope",
 }
 
 
