@@ -55,19 +55,22 @@ def size_band(size: int, percent: int) -> int:
 
 def band_parts(band: int, percent: int) -> tuple[int, int]:
     """For sets of a band and the one below: in how many shingles two similar
-    ones differ at most, and into how many parts the domain is cut."""
+    ones differ at most, and into how many parts the domain is cut.  They
+    agree on at least ``parts - differ`` parts."""
     top = 1
     for _ in range(band):
         top = max(top + 1, top * 100 // percent)
     differ = 2 * top * (100 - percent) // (100 + percent)
-    return differ, differ + 1 + (differ > 0) * (1 + differ // 16)
+    return differ, differ + 1 + -(-differ // 4)
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """A set's signatures, for its band and for the next one.
 
-    Parts without shingles are left out, as two sets agree on more parts
-    than may be empty; only sets with very many empty parts have them too.
+    Parts with few shingles would link sets that share a phrase.  The
+    sparsest ones are left out, always fewer than two similar sets agree on.
+    As parts of equal size stay or go together, the fullest part on which two
+    sets agree is kept by both.
     """
     out, total = [], np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(0x5BD1E995)))])
     own = size_band(len(shingles), percent)
@@ -76,10 +79,9 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         borders = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         cuts = np.concatenate([[0], np.searchsorted(shingles, borders), [len(shingles)]])
         sums, number = total[cuts[1:]] - total[cuts[:-1]], np.arange(parts, dtype=np.uint64)
-        filled = cuts[1:] > cuts[:-1]
-        if parts - filled.sum() >= parts - differ:
-            filled[:] = True
-        out.append(mix(sums + mix(number + np.uint64(band << 32)))[filled])
+        sizes, spare = np.diff(cuts), parts - differ - 1
+        full = sizes >= np.partition(sizes, spare)[spare]
+        out.append(mix(sums + mix(number + np.uint64(band << 32)))[full])
     return np.concatenate(out)
 
 

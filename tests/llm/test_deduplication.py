@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from termwise.llm import jaccard_join, substring_dedup, suffix_dedup
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -53,6 +55,21 @@ def test_similar_documents(odd_documents, odd_texts):
     assert got == {i: (len(s), component[i], len(linked[i])) for i, s in sets.items()}
 
 
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(7)
+    similar = 0
+    for percent in (80, 85):
+        for size in [*range(1, 60), 200, 1000] * 5:
+            a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            for kept in range(size * percent // 100, size + 1, 1 + size // 20):
+                b = np.concatenate([a[:kept], rng.integers(0, 1 << 63, rng.integers(0, size // 8 + 1), dtype=np.uint64)])
+                if kept and 100 * kept >= percent * (size + len(b) - kept):
+                    similar += 1
+                    signs = [jaccard_join.signatures(np.unique(s), percent) for s in (a, b)]
+                    assert np.isin(*signs).any(), (percent, size, kept, len(b))
+    assert similar > 1000
+
+
 def test_empty_tables(no_documents):
     assert substring_dedup.without_repeats(no_documents).collect() == []
     assert suffix_dedup.without_repeats(no_documents).collect() == []
