@@ -96,13 +96,20 @@ def _edges(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[starts], nodes[starts], pairs[0], pairs[1]
 
 
+def _places(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where in the sorted ``among`` those of ``values`` stand that it has."""
+    places = np.searchsorted(among, values)
+    places, values = places[places < len(among)], values[places < len(among)]
+    return places[among[places] == values]
+
+
 def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets of ``left`` and ``right`` are similar enough, as a matrix."""
     everything = np.concatenate([*left, *right])
     shared, counts = np.unique(everything, return_counts=True)
     shared = shared[counts > 1]
     common = np.zeros((len(left), len(right)), np.float32)
-    placed = [[np.searchsorted(shared, s[np.isin(s, shared, assume_unique=True)]) for s in side] for side in (left, right)]
+    placed = [[_places(s, shared) for s in side] for side in (left, right)]
     for start in range(0, len(shared), _COLUMNS):
         parts = []
         for side in placed:
