@@ -294,6 +294,30 @@ def cosine_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return b.per_request(b.cosine_scores()).select("query_id", "doc_id", "score")
 
 
+def search_explain_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request, what answering it costs: documents scored, postings read,
+    and the share of postings that its commonest term brings.
+
+    Requests that the search does not answer score nothing.
+    """
+    b = _batch(spark, tables_dir)
+    answered = b.answered_terms()
+    work = (
+        rt.with_df(answered, b.index.terms)
+        .groupBy("qkey")
+        .agg(F.sum("df").alias("postings"), F.min(F.struct((-F.col("df")).alias("less"), "term")).alias("top"))
+    )
+    scored = rt.candidates(answered, b.index.weights).groupBy("qkey").agg(F.count(F.lit(1)).alias("candidates"))
+    out = b.keyed_requests.select(F.col("request_id").alias("query_id"), "qkey").join(work.join(scored, "qkey"), "qkey", "left")
+    return out.select(
+        "query_id",
+        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        F.coalesce("postings", F.lit(0)).cast("bigint").alias("postings"),
+        F.col("top.term").alias("top_term"),
+        (-F.col("top.less") / F.col("postings")).alias("top_share"),
+    )
+
+
 # --- request-log reports ---------------------------------------------------------
 
 

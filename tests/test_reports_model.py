@@ -159,3 +159,28 @@ def test_df_delta(spark, case):
     got = {r.term: (r.df_before, r.df_after) for r in changes.df_delta(spark, folder).collect()}
     terms = set(m.df) | set(after.df)
     assert got == {t: (m.df.get(t, 0), after.df.get(t, 0)) for t in terms if m.df.get(t, 0) != after.df.get(t, 0)}
+
+
+def test_search_cost(spark, case):
+    folder, _, _, m, reqs = case
+    want = {}
+    for rid, r in reqs.items():
+        terms = set(m.query_terms(r["query_text"]))
+        if not terms or any(m.df.get(t, 0) == 0 for t in terms):
+            want[rid] = (0, 0, None, None)
+            continue
+        postings = sum(m.df[t] for t in terms)
+        top = min(terms, key=lambda t: (-m.df[t], t))
+        want[rid] = (len({d for t in terms for d in m.postings[t]}), postings, top, pytest.approx(m.df[top] / postings))
+    rows = searching.search_explain_plan(spark, folder).collect()
+    assert len(rows) == len(want)
+    assert {r.query_id: (r.candidates, r.postings, r.top_term, r.top_share) for r in rows} == want
+
+
+def test_counts_and_weights(spark, case):
+    folder, _, _, m, _ = case
+    counts = {(d, t): n for d, c in m.counts.items() for t, n in c.items()}
+    assert {(r.doc_id, r.term): r.n for r in indexing.term_counts(spark, folder).collect()} == counts
+    assert {r.term for r in indexing.vocabulary(spark, folder).collect()} == set(m.df)
+    assert {(r.doc_id, r.term): r.weight for r in indexing.tfidf(spark, folder).collect()} == pytest.approx(m.weights)
+    assert {r.doc_id: r.norm for r in indexing.document_norms(spark, folder).collect()} == pytest.approx(m.norm)
