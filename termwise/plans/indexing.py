@@ -39,14 +39,14 @@ def _docs(spark: SparkSession, tables_dir: str, folder: str = corpus.DEFAULT_FOL
 # --- sources -----------------------------------------------------------------
 
 
-def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corpus_scan(spark: SparkSession, tables_dir: str, folder: str = corpus.DEFAULT_FOLDER) -> DataFrame:
     """Documents of the corpus folder with their raw bytes."""
-    return _docs(spark, tables_dir)
+    return _docs(spark, tables_dir, folder)
 
 
-def scan_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_quarantine(spark: SparkSession, tables_dir: str, folder: str = corpus.DEFAULT_FOLDER) -> DataFrame:
     """Files under the corpus folder that are not documents, with why."""
-    return corpus.scan_quarantine(tables.corpus_files(spark, tables_dir))
+    return corpus.scan_quarantine(tables.corpus_files(spark, tables_dir), folder)
 
 
 def stop_word_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,9 +142,9 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighting.tfidf(idx.counts, idx.n_docs(), idx.terms)
 
 
-def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_index(spark: SparkSession, tables_dir: str, folder: str = corpus.DEFAULT_FOLDER) -> DataFrame:
     """Build (or reuse) the saved index; returns its weights table."""
-    return corpus_index(spark, tables_dir).weights
+    return corpus_index(spark, tables_dir, folder=folder).weights
 
 
 def build_index_unstemmed(spark: SparkSession, tables_dir: str) -> DataFrame:

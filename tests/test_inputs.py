@@ -4,6 +4,9 @@ import os
 import shutil
 import tempfile
 
+import pyarrow.parquet as pq
+from plain_model import scan
+
 from termwise.plans import indexing, searching
 from termwise.streaming.windows import hourly_request_counts_stream
 
@@ -46,3 +49,15 @@ def test_late_requests_are_counted(spark, sf001):
     requests.filter(requests.submitted_at < middle).write.mode("append").parquet(log)
     counted = hourly_request_counts_stream(spark, folder).agg({"requests": "sum"}).first()[0]
     assert counted == requests.select("request_id").distinct().count()
+
+
+def test_another_folder_of_the_store(spark, data_root):
+    tables_dir, folder = f"{data_root}/sf0.01", "corpus/archive/"
+    files = pq.read_table(f"{tables_dir}/corpus_files.parquet").to_pylist()
+    docs = scan(files, folder)
+    assert docs
+    assert {r.doc_id: bytes(r.content) for r in indexing.corpus_scan(spark, tables_dir, folder=folder).collect()} == docs
+    left_out = {r.path for r in indexing.scan_quarantine(spark, tables_dir, folder=folder).collect()}
+    assert left_out == {f["path"] for f in files if f["path"].startswith(folder)} - {folder + name for name in docs}
+    indexed = {r.doc_id for r in indexing.build_index(spark, tables_dir, folder=folder).select("doc_id").distinct().collect()}
+    assert indexed and indexed <= set(docs)
