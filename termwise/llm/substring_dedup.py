@@ -7,6 +7,10 @@ windows with one mark form a passage.  Of equal passages all but those of the
 first document go at once; a passage whose mark stands in no other kind of
 passage repeats nowhere else.  The rest are indexed, each shard in its own
 FM-index, and streamed against it for the first document of every window.
+
+A common phrase between ever different neighbours gives one mark to any number
+of passages, more than a shard holds.  The passages of such a crowded mark are
+cut into their windows, and these are dealt to the shards by all their words.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ WINDOW_WORDS = 13
 MARK_WORDS = 6
 # Words that one shard indexes, about.
 SHARD_WORDS = 400_000
+# A mark is crowded from so many passages on, in one part of the texts or
+# among what is left of all parts.
+CROWDED = 256
 
 _LAST = np.iinfo(np.int64).max
 
@@ -40,8 +47,9 @@ def passages(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 # A passage: its text's row and document, the windows in it, a hash of all its
-# words, and whether it is known to repeat an earlier document.
-_PASSAGE = np.dtype([("row", "i8"), ("doc_id", "i8"), ("start", "u4"), ("count", "u1"), ("whole", "u8"), ("done", "?")])
+# words, whether it is known to repeat an earlier document, and whether its mark
+# is crowded.
+_PASSAGE = np.dtype([("row", "i8"), ("doc_id", "i8"), ("start", "u4"), ("count", "u1"), ("whole", "u8"), ("done", "?"), ("crowded", "?")])
 
 
 def _by_kind(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +64,14 @@ def _by_kind(keys: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, found
 
 
+def _spread(keys: np.ndarray, found: np.ndarray, which: np.ndarray) -> None:
+    """Give passages that need not meet under their common key another one."""
+    keys[which] = mix(found["row"][which].view(np.uint64))
+
+
 def shared_passages(documents: DataFrame, window: int) -> DataFrame:
-    """``row, start, count, done``: passages that an earlier document has
-    whole (``done``), and those whose mark other kinds of passage share."""
+    """``row, start, count, done, crowded``: passages that an earlier document
+    has whole (``done``), and those whose mark other kinds of passage share."""
     buckets = 4 * partitions_for(documents)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +86,13 @@ def shared_passages(documents: DataFrame, window: int) -> DataFrame:
                 marks.append(keys)
                 passed.append(found)
             keys, found = _by_kind(np.concatenate(marks), np.concatenate(passed))
-            # What is done need not meet under its common key.
-            keys[found["done"]] = mix(found["row"][found["done"]].view(np.uint64))
+            left = np.flatnonzero(~found["done"])
+            first, lengths = runs(keys[left])
+            found["crowded"][left] = np.repeat(lengths > CROWDED, lengths)
+            # One passage of a crowded mark stays under it, to tell the other parts.
+            apart = found["done"] | found["crowded"]
+            apart[left[first]] = False
+            _spread(keys, found, apart)
             packed = blocks(keys, buckets, found)
             yield pa.RecordBatch.from_arrays(packed.columns, ["bucket", "keys", "found"])
 
@@ -83,35 +101,82 @@ def shared_passages(documents: DataFrame, window: int) -> DataFrame:
         done = found["done"]
         keys, left = _by_kind(keys[~done], found[~done])
         first, lengths = runs(keys)
-        mixed = np.repeat(left["whole"][first] != left["whole"][first + lengths - 1], lengths)
-        out = np.concatenate([found[done], left[left["done"] | mixed]])
-        return pa.table({"row": out["row"], "start": out["start"].astype(np.int64), "count": out["count"].astype(np.int64), "done": pa.array(out["done"])})
+        mixed = left["whole"][first] != left["whole"][first + lengths - 1]
+        told = np.logical_or.reduceat(left["crowded"], first) if len(first) else mixed
+        left["crowded"] = np.repeat(told | (lengths > CROWDED), lengths)
+        out = np.concatenate([found[done], left[left["done"] | np.repeat(mixed | told, lengths)]])
+        flags = {name: pa.array(out[name]) for name in ("done", "crowded")}
+        return pa.table({"row": out["row"], "start": out["start"].astype(np.int64), "count": out["count"].astype(np.int64), **flags})
 
     rows = documents.select(row_key("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), "text")
-    return rows.mapInArrow(mark, "bucket long, keys binary, found binary").groupBy("bucket").applyInArrow(meet, "row long, start long, count long, done boolean")
+    return rows.mapInArrow(mark, "bucket long, keys binary, found binary").groupBy("bucket").applyInArrow(meet, "row long, start long, count long, done boolean, crowded boolean")
 
 
-def first_holders(documents: DataFrame, asked: DataFrame, window: int) -> DataFrame:
-    """``row, start, first``: for the passages ``asked`` (``row, start``), the
-    smallest ``doc_id`` among them that has each of their windows."""
-    wanted = asked.groupBy("row").agg(F.collect_list("start").alias("starts"))
+def dealt_passages(documents: DataFrame, asked: DataFrame, window: int) -> DataFrame:
+    """``shard, row, start, doc_id, words``: the passages ``asked`` (``row,
+    start, crowded``), dealt to shards.
+
+    Windows of crowded marks come without a row, many packed into ``words``.
+    Of those that are equal in one part of the texts only the first document's
+    meet the other parts', so no shard fills up with one common window.
+    """
+    wanted = asked.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_set(F.when(F.col("crowded"), F.col("start"))).alias("crowded"))
     # About as many words as a passage has on average.
     shards = max(1, asked.count() * (window + 5) // SHARD_WORDS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
             out: list[list] = [[] for _ in range(5)]
-            for row, doc_id, text, chosen in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"], batch["starts"], strict=True):
+            singles = [np.empty(0, _PASSAGE)]
+            for row, doc_id, text, chosen, crowded in zip(*(batch[c].to_pylist() for c in ("row", "doc_id")), *(batch[c] for c in ("text", "starts", "crowded")), strict=True):
                 words = word_hashes(text_bytes(text.as_py()))
                 marks, starts, counts = passages(words, window)
-                which = np.isin(starts, chosen.values.to_numpy())
+                split = np.isin(starts, crowded.values.to_numpy())
+                if split.any():
+                    at = np.flatnonzero(np.repeat(split, counts))
+                    found = np.zeros(len(at), _PASSAGE)
+                    found["row"], found["doc_id"], found["start"], found["count"] = row, doc_id, at, 1
+                    found["whole"] = span_hashes(words, at, at + window)
+                    singles.append(found)
+                which = np.isin(starts, chosen.values.to_numpy()) & ~split
                 for key, start, count in zip((marks[which] % np.uint64(shards)).tolist(), starts[which].tolist(), counts[which].tolist(), strict=True):
                     for column, value in zip(out, (key, row, start, doc_id, words[start : start + count + window - 1].tobytes()), strict=True):
                         column.append(value)
+            found = np.concatenate(singles)
+            keys, found = _by_kind(found["whole"], found)
+            _spread(keys, found, found["done"])
+            packed = blocks(keys, shards, found)
+            none = [None] * len(packed)
+            for column, values in zip(out, (packed["bucket"].to_pylist(), none, none, none, packed["values0"].to_pylist()), strict=True):
+                column.extend(values)
             arrays = [pa.array(c, k) for c, k in zip(out, [pa.int64()] * 4 + [pa.binary()], strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, ["shard", "row", "start", "doc_id", "words"])
 
+    rows = documents.select(row_key("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), "text")
+    return rows.join(wanted.hint("merge"), "row").mapInArrow(cut, "shard long, row long, start long, doc_id long, words binary")
+
+
+def first_holders(documents: DataFrame, asked: DataFrame, window: int) -> DataFrame:
+    """``row, start, first``: for the passages ``asked`` (``row, start,
+    crowded``), the smallest ``doc_id`` among them that has each of their windows.
+
+    Of crowded marks there is a row for every window that an earlier document
+    has, and ``first`` is only known to come before.
+    """
+
+    def repeated(table: pa.Table) -> pa.Table:
+        found = unblocked(table, "words", _PASSAGE)
+        done = found["done"]
+        _, left = _by_kind(found["whole"][~done], found[~done])
+        out = np.concatenate([found[done], left[left["done"]]])
+        firsts = pa.ListArray.from_arrays(pa.array(np.arange(len(out) + 1), pa.int32()), pa.array(np.full(len(out), -_LAST)))
+        return pa.table({"row": out["row"], "start": out["start"].astype(np.int64), "first": firsts})
+
     def search(table: pa.Table) -> pa.Table:
+        single = repeated(table.filter(table["row"].is_null()))
+        table = table.filter(table["row"].is_valid())
+        if not len(table):
+            return single
         sequences = [np.frombuffer(w.as_py(), np.uint64) for w in table["words"]]
         owners, lengths = table["doc_id"].to_numpy(), np.array([len(s) for s in sequences])
         # All passages are streamed as one, but for windows over a border.
@@ -120,11 +185,9 @@ def first_holders(documents: DataFrame, asked: DataFrame, window: int) -> DataFr
         _, first = FmIndex(sequences, owners).first_owners(np.concatenate(sequences), window, inside)
         offsets = np.concatenate([[0], np.cumsum(lengths - window + 1)])
         firsts = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(first[inside]))
-        return pa.table({"row": table["row"], "start": table["start"], "first": firsts})
+        return pa.concat_tables([single, pa.table({"row": table["row"], "start": table["start"], "first": firsts})])
 
-    rows = documents.select(row_key("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), "text")
-    cuts = rows.join(wanted.hint("merge"), "row").mapInArrow(cut, "shard long, row long, start long, doc_id long, words binary")
-    return cuts.groupBy("shard").applyInArrow(search, "row long, start long, first array<long>")
+    return dealt_passages(documents, asked, window).groupBy("shard").applyInArrow(search, "row long, start long, first array<long>")
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -134,7 +197,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     Null and empty texts have no words; texts shorter than a window stay.
     """
     shared = written(shared_passages(documents, window), "shared-passages")
-    firsts = written(first_holders(documents, shared.filter("NOT done").select("row", "start"), window), "first-holders")
+    firsts = written(first_holders(documents, shared.filter("NOT done").select("row", "start", "crowded"), window), "first-holders")
     # Documents before all others hold what is done.
     whole = shared.filter("done").select("row", "start", F.array_repeat(F.lit(-_LAST), F.col("count").cast("int")).alias("first"))
     found = firsts.unionByName(whole).groupBy("row").agg(F.collect_list(F.struct("start", "first")).alias("found"))

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from termwise.llm import jaccard_join, substring_dedup, suffix_dedup
 
@@ -74,3 +75,16 @@ def test_empty_tables(no_documents):
     assert substring_dedup.without_repeats(no_documents).collect() == []
     assert suffix_dedup.without_repeats(no_documents).collect() == []
     assert jaccard_join.similar_documents(no_documents, 4, 85).collect() == []
+
+
+def test_a_common_phrase_fills_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 4000)
+    phrase = " ".join(f"common{i}" for i in range(12))
+    # Made up: every fourth text also repeats the word before the phrase, and so a window.
+    texts = [(i, f"{' '.join(f'a{i}x{j}' for j in range(9))} b{i if i % 4 else 0} {phrase} {' '.join(f'c{i}x{j}' for j in range(9))}") for i in range(2000)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(3).cache()
+    asked = substring_dedup.shared_passages(documents, 13).filter("NOT done").select("row", "start", "crowded")
+    sizes = [r[1] for r in substring_dedup.dealt_passages(documents, asked, 13).groupBy("shard").agg(F.sum(F.length("words"))).collect()]
+    assert len(sizes) > 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    removed = {r.doc_id: r.n_removed for r in substring_dedup.without_repeats(documents).collect()}
+    assert removed == {i: 13 if i and i % 4 == 0 else 0 for i in range(2000)}
