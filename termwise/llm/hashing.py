@@ -92,7 +92,12 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """
     if len(hashes) < width:
         return np.empty(0, np.int64)
-    low = np.uint64((1 << 24) - 1)
+    # Places take 24 bits, so longer inputs go in parts that overlap by a window.
+    most = 1 << 24
+    if len(hashes) > most:
+        starts = range(0, len(hashes) - width + 1, most - width + 1)
+        return np.concatenate([start + window_minima(hashes[start : start + most], width) for start in starts])
+    low = np.uint64(most - 1)
     least, reach = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach

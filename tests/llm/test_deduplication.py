@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from termwise.llm import jaccard_join, substring_dedup, suffix_dedup
+from termwise.llm.hashing import window_minima
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -88,3 +89,12 @@ def test_a_common_phrase_fills_no_shard(spark, monkeypatch):
     assert len(sizes) > 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
     removed = {r.doc_id: r.n_removed for r in substring_dedup.without_repeats(documents).collect()}
     assert removed == {i: 13 if i and i % 4 == 0 else 0 for i in range(2000)}
+
+
+def test_window_minima_of_very_long_texts():
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, (1 << 24) + 5000, dtype=np.uint64)
+    places = window_minima(hashes, 8)
+    assert len(places) == len(hashes) - 7
+    for start in (0, (1 << 24) - 3000, len(hashes) - 4000):
+        part = hashes[start : start + 4000]
+        assert (places[start : start + 3993] == start + window_minima(part, 8)).all()
