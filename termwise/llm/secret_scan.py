@@ -37,6 +37,10 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_MIN = 16
+# Lines that may be one base64 text; the first may start, the last end, inside a line.
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[A-Za-z0-9+/_-]++)+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 
 # Decoded characters held for one text.  Only data that inflates without end
 # reaches this; such texts are marked incomplete.
@@ -88,10 +92,15 @@ def _inflate(data: bytes, room: int) -> tuple[bytes, bool]:
     return plain, out.eof or not out.unconsumed_tail
 
 
+def _compressed(data: bytes) -> bool:
+    """Whether a gzip or zlib stream starts here."""
+    return data[:2] == b"\x1f\x8b" or (len(data) > 2 and data[0] == 0x78 and not (data[0] * 256 + data[1]) % 31)
+
+
 def _as_text(data: bytes, room: int) -> tuple[str | None, bool]:
     """Bytes as text, decompressed first if they are a gzip or zlib stream."""
     complete = True
-    while data[:2] == b"\x1f\x8b" or (len(data) > 2 and data[0] == 0x78 and not (data[0] * 256 + data[1]) % 31):
+    while _compressed(data):
         try:
             plain, whole = _inflate(data, room)
         except zlib.error:
@@ -139,17 +148,61 @@ def _replaced(layer: _Layer, pattern: re.Pattern, decode: Callable[[str], bytes]
     return _Layer("".join(out), layer, pieces), complete
 
 
+def _from_base64(code: str) -> bytes:
+    body = code.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        return base64.b64decode(body + "=" * (-len(body) % 4))
+    except binascii.Error:
+        return b""
+
+
+def _wrapped(text: str, room: int) -> Iterator[tuple[int, int, str, bool]]:
+    """What base64 texts broken into lines stand for: ``(start, end, decoded,
+    complete)``.
+
+    Their lines are equally long, but for the first, which may follow other
+    text, and the last.  A word of other text can stand in the place of
+    either, so what does not decode with them is tried without.
+    """
+    for m in _LINES.finditer(text):
+        if m.end() - m.start() <= _BASE64_MIN:
+            continue
+        lines = [x.span() for x in _LINE.finditer(text, m.start(), m.end())]
+        codes = [text[a:b].rstrip("=") for a, b in lines]
+        first = used = 0
+        while first < len(lines):
+            after = first + 1
+            while after < len(lines) and len(codes[after]) == len(codes[first]):
+                after += 1
+            ends = [after + 1, after] if after < len(lines) and len(codes[after]) < len(codes[first]) else [after]
+            tries = [(start, end) for start in dict.fromkeys((max(first - 1, used), first)) for end in ends if end - start > 1]
+            for start, end in tries:
+                code = "".join(codes[start:end])
+                plain, complete = _as_text(_from_base64(code), room) if len(code) >= _BASE64_MIN else (None, True)
+                if plain:
+                    yield lines[start][0], lines[end - 1][1], plain, complete
+                    after = used = end
+                    break
+            first = after
+
+
 def _decoded(layer: _Layer, room: int) -> Iterator[tuple[_Layer | None, bool]]:
     """Every layer that one step of decoding gives."""
     if "%" in layer.text:
         yield _replaced(layer, _PERCENT, unquote_to_bytes, room)
     if "\\u" in layer.text:
         yield _replaced(layer, _ESCAPED, _escapes, room)
+    joined: list[tuple[int, int]] = []
+    for start, end, plain, complete in _wrapped(layer.text, room):
+        joined.append((start, end))
+        yield _Layer(plain, layer, [(0, start, end - start, False)]), complete
+    at, reach, opened = 0, 0, -1
     for m in _BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
+        while at < len(joined) and joined[at][0] <= m.start():
+            opened, reach, at = joined[at][0], max(reach, joined[at][1]), at + 1
+        data = _from_base64(m[0])
+        # A line of a longer text was read with it, unless a stream of its own starts there.
+        if m.end() <= reach and (m.start() == opened or not _compressed(data)):
             continue
         plain, complete = _as_text(data, room)
         if plain:

@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import zlib
 from collections import defaultdict
 from urllib.parse import quote
 
@@ -59,6 +60,22 @@ def test_secrets_under_layers():
         assert 9 < spans[0][2] <= 9 + len(code)
 
 
+def test_secrets_in_base64_broken_into_lines():
+    # Made-up text around the secret, so that it crosses a line end or comes late.
+    prose = " ".join(f"word{i * 7919 % 9973}" for i in range(60))
+    for plain in (f"{prose[:45]} {SECRET} {prose}", f"{prose} {SECRET}"):
+        for data in (plain.encode(), gzip.compress(plain.encode()), zlib.compress(plain.encode())):
+            code = base64.b64encode(data).decode()
+            for width, line_end in ((76, "\n"), (64, "\r\n"), (50, "\n")):
+                wrapped = line_end.join(code[i : i + width] for i in range(0, len(code), width))
+                for before, after in (("see: ", " end"), ("-----BEGIN DATA-----\n", "\n-----END DATA-----"), ("below\n", "\nThe end")):
+                    complete, _, spans = secret_scan.scan(before + wrapped + after)
+                    assert complete
+                    assert [s[:2] for s in spans] == [("assign", len(before))], (width, before, spans)
+                    # A stream says itself where it ends, so a word after it may count as its last line.
+                    assert 0 <= spans[0][2] - len(before + wrapped) <= len("\n-----END")
+
+
 def test_open_secrets_and_odd_texts(spark):
     key, digest = "AKIA" + "B2" * 6, "0123456789abcdef" * 2
     rows = [(1, f"{key} Token: short {digest}"), (2, None), (3, ""), (4, "secret=token :abcdefgh1")]
