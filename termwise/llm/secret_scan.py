@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
@@ -42,8 +43,9 @@ _BASE64_MIN = 16
 _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[A-Za-z0-9+/_-]++)+={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 
-# Decoded characters held for one text.  Only data that inflates without end
-# reaches this; such texts are marked incomplete.
+# Characters that wait decoded for one text, and bytes read of one compressed
+# stream.  Texts with a longer stream are marked incomplete; all else in them
+# is still read.
 MAX_DECODED = 64 << 20
 
 SPANS = "struct<complete: boolean, layers: int, spans: array<struct<kind: string, start: int, end: int, depth: int>>>"
@@ -209,26 +211,40 @@ def _decoded(layer: _Layer, room: int) -> Iterator[tuple[_Layer | None, bool]]:
             yield _Layer(plain, layer, [(0, m.start(), len(m[0]), False)]), complete
 
 
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass")).digest()
+
+
 def scan(text: str, max_decoded: int = MAX_DECODED) -> tuple[bool, int, list[tuple[str, int, int, int]]]:
     """All secrets of a text, with the depth of decoding at which each was
     first found; whether all layers were read; and how many there were."""
     found: dict[Span, int] = {}
-    todo, seen, room, complete = [_Layer(text)], {text}, max_decoded, True
+    todo, seen, room, complete = [_Layer(text)], {_digest(text)}, max_decoded, True
     layers = 0
-    while todo:
-        layer = todo.pop(0)
+
+    def visit(layer: _Layer) -> None:
+        nonlocal room, complete, layers
         layers += 1
         for kind, start, end in base_spans(layer.text):
-            found.setdefault((kind, *layer.to_source(start, end)), layer.depth)
-        for inner, whole in _decoded(layer, max(room, 1)):
+            span = (kind, *layer.to_source(start, end))
+            found[span] = min(found.get(span, layer.depth), layer.depth)
+        for inner, whole in _decoded(layer, max_decoded):
             complete &= whole
-            if inner and inner.text not in seen:
-                room -= len(inner.text)
-                if room < 0:
-                    complete = False
-                    break
-                seen.add(inner.text)
-                todo.append(inner)
+            if inner and (digest := _digest(inner.text)) not in seen:
+                seen.add(digest)
+                if len(inner.text) <= room:
+                    room -= len(inner.text)
+                    todo.append(inner)
+                else:
+                    # What there is no room to keep is read at once.
+                    visit(inner)
+
+    while todo:
+        layer = todo.pop(0)
+        visit(layer)
+        room += len(layer.text) if layer.parent else 0
+        # Layers below only need its pieces.
+        layer.text = ""
     order = sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return complete, layers, [(*s, found[s]) for s in order]
 

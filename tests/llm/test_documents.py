@@ -8,6 +8,7 @@ from urllib.parse import quote
 
 import numpy as np
 
+import corpus_pipeline
 from termwise.llm import decontamination, packing, quality, secret_scan
 
 
@@ -76,6 +77,19 @@ def test_secrets_in_base64_broken_into_lines():
                     assert 0 <= spans[0][2] - len(before + wrapped) <= len("\n-----END")
 
 
+def test_large_layers_hide_no_others(spark):
+    hidden = base64.b64encode(SECRET.encode()).decode()
+    bomb = lambda size: base64.b64encode(gzip.compress(b" " * size)).decode()
+    text = f"{bomb(100_000)} then {hidden}"
+    complete, _, spans = secret_scan.scan(text, max_decoded=10_000)
+    assert not complete and [s[:3] for s in spans] == [("assign", len(text) - len(hidden), len(text))]
+    complete, _, spans = secret_scan.scan(f"{'long ' * 5000}%41 \\u0041 {hidden}", max_decoded=10_000)
+    assert complete and len(spans) == 1
+    rows = [(1, f"a {hidden}", 9), (2, bomb(secret_scan.MAX_DECODED + 1), 9), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    assert {r.doc_id: r.text for r in corpus_pipeline.without_secrets(spark, docs, "").collect()} == {1: "a [secret]", 3: None}
+
+
 def test_open_secrets_and_odd_texts(spark):
     key, digest = "AKIA" + "B2" * 6, "0123456789abcdef" * 2
     rows = [(1, f"{key} Token: short {digest}"), (2, None), (3, ""), (4, "secret=token :abcdefgh1")]
