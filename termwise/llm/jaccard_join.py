@@ -144,9 +144,10 @@ def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
 def similar_documents(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Classes of documents connected by a Jaccard similarity of ``percent``.
 
-    Returns ``row, doc_id, n_shingles, component_id, n_links`` for every row;
-    ``row`` is ``row_key("doc_id", "text")``.  The class is named by its
-    smallest ``doc_id``; ``n_links`` counts the other documents that this one
+    Returns ``row, doc_id, n_shingles, component, component_id, n_links`` for
+    every row; ``row`` is ``row_key("doc_id", "text")``.  ``component`` tells
+    classes apart even where ids repeat or are null, and is null for texts
+    without words.  The class is named by its smallest ``doc_id``; ``n_links`` counts the other documents that this one
     is similar to.  Texts without words are alone.
     """
     buckets = 4 * partitions_for(documents)
@@ -237,13 +238,13 @@ def similar_documents(documents: DataFrame, words: int, percent: int) -> DataFra
         .withColumn("component", F.coalesce("component", "node"))
     )
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(least, "component").select("node", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    named = named.join(least, "component").select("node", "component", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return rows.join(named, "node", "left").select(
-        "row", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "row", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to: four-word
     shingles, a similarity of 0.85."""
-    return similar_documents(read(spark, tables_dir, "documents"), words=4, percent=85).drop("row")
+    return similar_documents(read(spark, tables_dir, "documents"), words=4, percent=85).drop("row", "component")

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from termwise.llm import jaccard_join, substring_dedup, suffix_dedup
 from termwise.llm.hashing import window_minima
 
@@ -98,3 +99,11 @@ def test_window_minima_of_very_long_texts():
     for start in (0, (1 << 24) - 3000, len(hashes) - 4000):
         part = hashes[start : start + 4000]
         assert (places[start : start + 3993] == start + window_minima(part, 8)).all()
+
+
+def test_one_of_each_class_with_null_and_repeated_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(1, a, "y"), (1, a, "x"), (1, a + " more", "x"), (None, b, "x"), (None, b, "x"), (1, c, "x"), (2, c, "x"), (None, c, "x"), (1, d, "x"), (3, "", "x"), (3, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_class(spark, docs, "").collect()]
+    assert sorted((i or 0, t.split(" ")[0]) for i, t, _ in kept) == [(0, "b0"), (1, "a0"), (1, "c0"), (1, "d0"), (3, ""), (3, "")]
