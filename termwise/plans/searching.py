@@ -16,15 +16,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termwise.functions.text import tokens_of_text
+from termwise.functions.text import tokens_of_bytes, tokens_of_text
 from termwise.functions.time import utc_day
 from termwise.operators import requests as rq
 from termwise.operators import retrieval as rt
-from termwise.operators.analysis import stop_word_set
+from termwise.operators.analysis import drop_stop_words, identity_dictionary, stem_dictionary, stop_word_set
+from termwise.operators.sizing import broadcast_if_small, spread_by
+from termwise.operators.snippets import SNIPPET_WORDS, best_passages
+from termwise.operators.spelling import closest_words
 from termwise.plans.index import AnalysisSettings, SavedIndex
 from termwise.plans.indexing import corpus_index
 from termwise.session import fresh_dir, materialize, work_dir
 from termwise.sources import tables
+from termwise.sources.corpus import scan_corpus
 
 log = logging.getLogger(__name__)
 
@@ -94,9 +98,11 @@ class RequestBatch:
         asked = self.keyed_requests.select(
             F.col("request_id").alias("query_id"), "qkey", rq.requested_k().alias("k")
         ).filter(F.col("k").isNotNull() & F.col("qkey").isNotNull())
-        # Each text is ranked only as deep as its own deepest request.
+        # Each text is ranked only as deep as its own deepest request.  Spark
+        # cuts lists before it shuffles them only where a depth is a constant.
         deepest = asked.groupBy("qkey").agg(F.max("k").alias("deepest"))
-        top = rt.rank_top_k(self.overlap_scores().join(deepest, "qkey"), F.col("deepest"), ascending=True)
+        limit = asked.agg(F.coalesce(F.max("k"), F.lit(0))).first()[0]
+        top = rt.rank_top_k(self.overlap_scores(), limit).join(deepest, "qkey").filter(F.col("rank") <= F.col("deepest"))
         return asked.join(top, "qkey").filter(F.col("rank") <= F.col("k")).select(*RANKED)
 
     def rejections(self) -> DataFrame:
@@ -241,6 +247,26 @@ def score_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return b.per_request(parts).select("query_id", "rank", "doc_id", "term", "q_weight", "d_weight")
 
 
+def result_snippets(spark: SparkSession, tables_dir: str, width: int = SNIPPET_WORDS) -> DataFrame:
+    """For each top-five result the passage that matches the query best.
+
+    Only documents that are served are read again, each once for all queries.
+    """
+    b = _batch(spark, tables_dir)
+    top = materialize(b.overlap_top().select("qkey", "rank", "doc_id"), "served")
+    served = broadcast_if_small(top.select("doc_id").distinct())
+    docs = scan_corpus(tables.corpus_files(spark, tables_dir), b.index.settings.folder).join(served, "doc_id", "left_semi")
+    words = materialize(spread_by(docs, "doc_id").select("doc_id", tokens_of_bytes("content").alias("words")), "served-words")
+    # Stop words are not in the dictionary, so they never match.
+    asked = b.index.dictionary.join(b.term_counts.select("term").distinct(), "term", "left_semi")
+    found = words.select("doc_id", F.posexplode("words").alias("pos", "token")).join(asked, "token")
+    wanted = top.select("qkey", "doc_id").join(b.term_counts.select("qkey", "term"), "qkey")
+    best = best_passages(found.join(wanted, ["doc_id", "term"]), ["qkey", "doc_id"], width)
+    passage = F.array_join(F.slice("words", F.col("start") + 1, width), " ")
+    shown = best.join(words, "doc_id").select("qkey", "doc_id", "start", "matched", passage.alias("snippet"))
+    return b.per_request(top.join(shown, ["qkey", "doc_id"])).select("query_id", "rank", "doc_id", "start", "matched", "snippet")
+
+
 # --- query analysis --------------------------------------------------------------
 
 
@@ -431,6 +457,22 @@ def unknown_query_terms(spark: SparkSession, tables_dir: str, n: int = 100) -> D
     )
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word that requests hold and the corpus lacks, the closest
+    word it has, and how many requests that would help."""
+    b = _batch(spark, tables_dir)
+    texts = b.keys.select(F.col("qkey").alias("tkey"), F.explode(F.array_distinct(tokens_of_text("text"))).alias("token"))
+    words = materialize(drop_stop_words(texts, b.index.stop_words), "request-words")
+    make_dictionary = stem_dictionary if b.index.settings.stemming else identity_dictionary
+    stems = materialize(make_dictionary(words.join(b.index.dictionary, "token", "left_anti")), "request-stems")
+    unknown = stems.join(b.index.terms, "term", "left_anti").select(F.col("token").alias("word"))
+    known = b.index.dictionary.join(b.index.terms.select("term", "df"), "term").select(F.col("token").alias("word"), "df")
+    closest = materialize(closest_words(unknown, known), "closest-words")
+    asked = b.keyed_requests.groupBy("tkey").count()
+    requests = words.join(asked, "tkey").groupBy(F.col("token").alias("word")).agg(F.sum("count").alias("requests"))
+    return closest.join(requests, "word").select("word", "suggestion", "distance", "requests")
+
+
 # --- reference SQL --------------------------------------------------------------
 # Plain SQL statements of what some of the jobs above return, over the input
 # tables registered as views under their names; the tests compare each job
