@@ -1,9 +1,15 @@
 """Documents whose word shingles overlap, joined by PartEnum signatures.
 
 Two sets of similar size that are similar enough differ in at most ``k``
-shingles.  Cut the shingle domain into more than ``k`` parts, and they agree
-on at least one part entirely.  So a document has one signature per part,
-and only documents that share a signature are compared, exactly.
+shingles.  Cut the shingle domain into ``n`` parts, more than ``k``, and they
+agree on at least ``n - k`` parts entirely.  So a set has one signature per
+subset of ``t`` parts, for a ``t`` up to ``n - k``, and similar sets share the
+signatures of all subsets of the parts that they agree on.  Small sets, which
+have few shingles in a part, are signed by large subsets.
+
+Signatures that only hold shingles of widespread passages would link sets that
+have little else in common.  Each set leaves out those with the fewest rare
+shingles, always fewer than similar sets are sure to share.
 
 Equal sets are one node from the start.  Nodes joined by shared signatures
 form families; each is compared in blocks of bounded size, which report only
@@ -12,7 +18,10 @@ what connects it, never all pairs.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -29,14 +38,25 @@ BLOCK_DOCUMENTS = 1000
 BLOCK_CHARACTERS = 16 << 20
 _COLUMNS = 4096
 
+# Counters that tell common shingles from rare ones.
+COUNTERS = 1 << 18
+# Parts, and parts in a signature, for sets up to 0, 1, 2 ... shingles apart;
+# then pairs of parts, and from some size on single ones.
+_SMALL = [(1, 1), (8, 7), (8, 6), (7, 4), (7, 3), (8, 3)]
+_MOST_PAIRED = 12
+
+
+def _folded(text: str | None) -> np.ndarray:
+    """A text's bytes, A-Z in lower case."""
+    return np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
+
 
 def shingle_set(text: str | None, k: int) -> np.ndarray:
     """Sorted distinct hashes of the ``k``-word shingles, A-Z in lower case.
 
     A text of fewer words is one shingle; one without words has none.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
-    words = word_hashes(data)
+    words = word_hashes(_folded(text))
     return np.unique(run_hashes(words, min(k, len(words)))) if len(words) else words
 
 
@@ -53,38 +73,79 @@ def size_band(size: int, percent: int) -> int:
     return band
 
 
-def band_parts(band: int, percent: int) -> tuple[int, int]:
-    """For sets of a band and the one below: in how many shingles two similar
-    ones differ at most, and into how many parts the domain is cut.  They
-    agree on at least ``parts - differ`` parts."""
+def most_apart(band: int, percent: int) -> int:
+    """In how many shingles two similar sets differ at most, if they are of a
+    band and of the same one or the one below."""
     top = 1
     for _ in range(band):
         top = max(top + 1, top * 100 // percent)
-    differ = 2 * top * (100 - percent) // (100 + percent)
-    return differ, differ + 1 + -(-differ // 4)
+    return 2 * top * (100 - percent) // (100 + percent)
+
 
+def enumeration(apart: int) -> tuple[int, int]:
+    """Into how many parts the domain is cut, and how many of them a signature
+    takes.  Larger subsets tell sets apart better, but there are more of them."""
+    if apart < len(_SMALL):
+        return _SMALL[apart]
+    return (apart + 3, 2) if apart <= _MOST_PAIRED else (apart + 1 + -(-apart // 4), 1)
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+
+@functools.cache
+def _subsets(parts: int, size: int) -> np.ndarray:
+    """A column for each subset of ``size`` parts, a row for each part."""
+    chosen = np.array(list(combinations(range(parts), size)))
+    return (chosen == np.arange(parts)[:, None, None]).any(2).astype(np.uint64)
+
+
+def signatures(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """A set's signatures, for its band and for the next one.
 
-    Parts with few shingles would link sets that share a phrase.  The
-    sparsest ones are left out, always fewer than two similar sets agree on.
-    As parts of equal size stay or go together, the fullest part on which two
-    sets agree is kept by both.
+    ``common`` marks shingles, by their last bits, that many documents have.
+    Subsets that similar sets agree on hold the same rare shingles in both, so
+    the fullest of them is among those that both keep.
     """
     out, total = [], np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(0x5BD1E995)))])
+    rare = np.concatenate([[0], np.cumsum(~common[_slots(shingles)])]).astype(np.uint64)
     own = size_band(len(shingles), percent)
     for band in (own, own + 1):
-        differ, parts = band_parts(band, percent)
+        apart = most_apart(band, percent)
+        parts, size = enumeration(apart)
         borders = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         cuts = np.concatenate([[0], np.searchsorted(shingles, borders), [len(shingles)]])
-        sums, number = total[cuts[1:]] - total[cuts[:-1]], np.arange(parts, dtype=np.uint64)
-        sizes, spare = np.diff(cuts), parts - differ - 1
-        full = sizes >= np.partition(sizes, spare)[spare]
-        out.append(mix(sums + mix(number + np.uint64(band << 32)))[full])
+        sums, full = mix(total[cuts[1:]] - total[cuts[:-1]] + mix(np.arange(parts, dtype=np.uint64))), rare[cuts[1:]] - rare[cuts[:-1]]
+        if size > 1:
+            sums, full = sums @ _subsets(parts, size), full @ _subsets(parts, size)
+        spare = comb(parts - apart, size) - 1
+        out.append(mix(sums + mix(np.full(1, band, np.uint64)))[full >= np.partition(full, spare)[spare]])
     return np.concatenate(out)
 
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def common_shingles(documents: DataFrame, words: int) -> np.ndarray:
+    """Which of ``COUNTERS`` counters, fed by all documents' shingles, got
+    over twice their even share: those of passages that are widespread.
+
+    They only guide which signatures are kept, so a shingle that shares a
+    counter with a common one changes no result.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, _slots(run_hashes(word_hashes(_folded(text.as_py())), words)), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(COUNTERS, np.int64)
+    out[counted["slot"]] = counted["n"]
+    return out > 2 * out.mean()
+
+
 def _edges(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per key its smallest node, and edges from that node to the others."""
     order = np.lexsort((nodes, keys))
@@ -151,6 +212,7 @@ def similar_documents(documents: DataFrame, words: int, percent: int) -> DataFra
     is similar to.  Texts without words are alone.
     """
     buckets = 4 * partitions_for(documents)
+    common = common_shingles(documents, words)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
@@ -160,7 +222,7 @@ def similar_documents(documents: DataFrame, words: int, percent: int) -> DataFra
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles) if len(shingles) else None)
                 if len(shingles):
-                    marks.append(signatures(shingles, percent))
+                    marks.append(signatures(shingles, percent, common))
                     owners.append(np.full(len(marks[-1]), keys[-1], np.uint64))
             none = [None] * len(sizes)
             names = ["row", "doc_id", "characters", "n_shingles", "node", "bucket", "keys", "nodes", "a", "b"]

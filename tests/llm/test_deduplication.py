@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -58,7 +59,9 @@ def test_similar_documents(odd_documents, odd_texts):
     assert got == {i: (len(s), component[i], len(linked[i])) for i, s in sets.items()}
 
 
-def test_similar_sets_share_a_signature():
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_similar_sets_share_a_signature(share):
+    common = np.random.default_rng(4).random(jaccard_join.COUNTERS) < share
     rng = np.random.default_rng(7)
     similar = 0
     for percent in (80, 85):
@@ -68,7 +71,7 @@ def test_similar_sets_share_a_signature():
                 b = np.concatenate([a[:kept], rng.integers(0, 1 << 63, rng.integers(0, size // 8 + 1), dtype=np.uint64)])
                 if kept and 100 * kept >= percent * (size + len(b) - kept):
                     similar += 1
-                    signs = [jaccard_join.signatures(np.unique(s), percent) for s in (a, b)]
+                    signs = [jaccard_join.signatures(np.unique(s), percent, common) for s in (a, b)]
                     assert np.isin(*signs).any(), (percent, size, kept, len(b))
     assert similar > 1000
 
