@@ -26,18 +26,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from termwise.llm.hashing import in_parts
 from termwise.llm.remembered import Remembered
-from termwise.llm.steps import read
+from termwise.llm.steps import read, written
 
 # Ends that one piece merges.
 PIECE_ENDS = 1 << 16
 _BATCH_BYTES = 2 << 20
 
-ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+ALIGNMENT = "doc_id long, n_a long, n_b long, n_groups long, links binary, groups string"
 
 
 def byte_level_entries(path: str) -> list[bytes]:
@@ -168,38 +169,19 @@ def _digits(count: int, width: int) -> np.ndarray:
     return np.array([str(i) for i in range(count)], f"S{width}").view(np.uint8).reshape(count, width)
 
 
-def pair_counts(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """``pair, n``: how often an id of each tokenizer end together, over all
-    documents.  ``pair`` is the first id times 2 ** 32 plus the second."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in in_parts(whole, "text", _BATCH_BYTES)):
-            found, counts = np.unique(Aligned(batch["text"], tokenizer_pair(byte_level, pieces)).pairs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["pair", "n"])
-
-    return documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def aligned(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """``ALIGNED`` rows: how the tokens of each document's text correspond.
+def alignments(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+    """``ALIGNMENT`` rows: how the tokens of each document's text correspond.
 
     ``byte_level`` and ``pieces`` are the files of a byte-level tokenizer and
     of a piece model; both encode a space and the text.  ``groups`` lists, as
-    ``a,a|b;a|b,b``, the ids between offsets where both end.  Two ids are
-    linked where they end together; ``count_sum`` adds up how often the
-    corpus links the same two, and ``n_best`` counts links to the id that
-    the second one is linked with most often, ties included.
+    ``a,a|b;a|b,b``, the ids between offsets where both end.  The last ids of
+    each group are linked: ``links`` has them as 64-bit integers, the first
+    one times 2 ** 32 plus the second.
 
     Null and empty texts, and those that a tokenizer changes, have no tokens:
-    zeros and an empty string.  Every row is treated by itself, also where ids
-    are null or repeated.
+    zeros, no links and an empty string.  Every row is treated by itself, also
+    where ids are null or repeated.
     """
-    counts = pair_counts(documents, byte_level, pieces).orderBy("pair").toPandas()
-    known, often = (counts[c].to_numpy(np.int64) for c in ("pair", "n"))
-    second = known & 0xFFFFFFFF
-    most = np.zeros(second.max(initial=0) + 1, np.int64)
-    np.maximum.at(most, second, often)
-    best = often == most[second]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(byte_level, pieces)
@@ -207,20 +189,57 @@ def aligned(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         digits = [_digits(n, len(str(max(sizes)))) for n in sizes]
         for batch in (part for whole in batches for part in in_parts(whole, "text", _BATCH_BYTES)):
             found = Aligned(batch["text"], pair)
-            place = np.searchsorted(known, found.pairs)
-            per_text = lambda values, ends: np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
-            links = np.diff(found.text_links, prepend=0)
-            columns = [np.diff(found.text_a, prepend=0), np.diff(found.text_b, prepend=0), links, links]
-            columns += [per_text(x[place], found.text_links) for x in (best, often)]
-            names = [field.split()[0] for field in ALIGNED.split(", ")]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns), pa.array(list(found.groups(*digits)), pa.string())], names)
+            counts = [pa.array(np.diff(ends, prepend=0)) for ends in (found.text_a, found.text_b, found.text_links)]
+            links = [part.tobytes() for part in np.split(found.pairs, found.text_links[:-1])]
+            columns = [batch["doc_id"], *counts, pa.array(links, pa.binary()), pa.array(list(found.groups(*digits)), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in ALIGNMENT.split(", ")])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNMENT)
+
+
+def link_counts(aligned: DataFrame) -> DataFrame:
+    """``link, n``: how often the corpus links the same two ids."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = np.unique(np.frombuffer(b"".join(batch["links"].to_pylist()), np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, counted)], ["link", "n"])
+
+    return aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+
+
+def with_link_counts(aligned: DataFrame) -> DataFrame:
+    """Rows of ``alignments`` with ``count_sum`` and ``n_best`` for ``links``.
+
+    ``count_sum`` adds up how often the corpus has each of a row's links;
+    ``n_best`` says how many of them lead to the id that their second one is
+    linked with most often, ties included.  ``aligned`` is read twice, so it
+    should be a written table.
+    """
+    counts = link_counts(aligned).orderBy("link").toPandas()
+    known, often = (counts[c].to_numpy(np.int64) for c in ("link", "n"))
+    second = known & 0xFFFFFFFF
+    most = np.zeros(second.max(initial=0) + 1, np.int64)
+    np.maximum.at(most, second, often)
+    best = often == most[second]
+    columns = [c for c in aligned.columns if c != "links"]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = batch["links"].to_pylist()
+            place = np.searchsorted(known, np.frombuffer(b"".join(links), np.int64))
+            ends = np.cumsum([len(x) // 8 for x in links])
+            sums = [pa.array(np.diff(np.append(0, np.cumsum(x[place]))[ends], prepend=0)) for x in (best, often)]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), *sums], [*columns, "n_best", "count_sum"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED)
+    schema = StructType([*aligned.select(*columns).schema, StructField("n_best", LongType()), StructField("count_sum", LongType())])
+    return aligned.mapInArrow(add, schema)
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and of a piece tokenizer correspond in
     every document; the groups as a SHA-256."""
     folder = os.environ["TOKENIZER_DIR"]
-    rows = aligned(read(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    return rows.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    rows = alignments(read(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_link_counts(written(rows.withColumn("groups_sha256", digest).drop("groups"), "alignments")).withColumn("n_links", F.col("n_groups"))

@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from termwise.llm import alignment
+from termwise.llm.steps import written
 
 
 @pytest.fixture(scope="module")
@@ -64,13 +65,14 @@ def test_documents_equal_a_plain_merge(spark, odd_documents, odd_texts, files):
     most = Counter()
     for (_, b), n in counts.items():
         most[b] = max(most[b], n)
-    got = {r.doc_id: tuple(r)[1:] for r in alignment.aligned(documents, *files).collect()}
+    rows = alignment.with_link_counts(written(alignment.alignments(documents, *files), "test-alignment"))
+    got = {r.doc_id: tuple(r)[1:] for r in rows.collect()}
     assert got == {
-        i: (n_a, n_b, len(links), len(links), sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links), groups)
+        i: (n_a, n_b, len(links), groups, sum(counts[x] == most[x[1]] for x in links), sum(counts[x] for x in links))
         for i, (n_a, n_b, links, groups) in expected.items()
     }
-    assert got[101] == (0, 0, 0, 0, 0, 0, "")
+    assert got[101] == (0, 0, 0, "", 0, 0)
 
 
 def test_no_documents_give_no_rows(no_documents, files):
-    assert alignment.aligned(no_documents, *files).collect() == []
+    assert alignment.with_link_counts(alignment.alignments(no_documents, *files)).collect() == []
