@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,17 +40,28 @@ PART_PIECES = 200_000
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
+# A word and the ASCII signs behind it, which are always encoded apart.
+_WORD = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
+
+
 @functools.cache
 def word_encoder(path: str) -> Remembered:
-    """Ids of text without spaces, as unsigned little-endian 32-bit integers.
+    """Ids of text without spaces, as unsigned 32-bit integers.
 
-    The vocabulary in ``path`` must drop white space, as word-level BPE does;
-    then the parts of a text between spaces can be encoded one by one.
+    The vocabulary in ``path`` must drop white space and case, as word-level
+    BPE does; then the parts of a text between spaces can be encoded one by
+    one, and a word once for all its capitals and signs.
     """
     # A Spark task has one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    return Remembered(lambda parts: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+    words = Remembered(lambda parts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+
+    def encode_all(parts: list[str]) -> Iterator[bytes]:
+        found = [m.groups() if (m := _WORD.fullmatch(part.lower() if part.isascii() else part)) else (part,) for part in parts]
+        return map(b"".join, words.encoded(found))
+
+    return Remembered(encode_all)
 
 
 def tokenised_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH) -> DataFrame:

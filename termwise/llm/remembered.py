@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 # Entries kept, and the longest part that is kept.
-MOST = 500_000
+MOST = 1_000_000
 LONGEST = 64
 
 
-class Remembered(dict):
-    """What ``encode_all`` makes of parts of texts, by part.
+class Remembered:
+    """What ``encode_all`` makes of parts of texts.
 
     It gets a list of all parts that are not known yet.  Long ones, and
     everything once there are more than ``MOST``, are forgotten again, so
@@ -18,18 +18,18 @@ class Remembered(dict):
     """
 
     def __init__(self, encode_all: Callable[[list[str]], Iterable[object]]):
-        super().__init__()
-        self.encode_all = encode_all
+        self.encode_all, self.known = encode_all, {}
 
     def encoded(self, texts: list[list[str]]) -> list[list]:
         """The encodings of each text's parts."""
-        new = list(set().union(*texts).difference(self))
-        self.update(zip(new, self.encode_all(new), strict=True))
-        out = [list(map(self.__getitem__, parts)) for parts in texts]
-        if len(self) > MOST:
-            self.clear()
+        known = self.known
+        new = [part for part in set().union(*texts) if part not in known]
+        known.update(zip(new, self.encode_all(new), strict=True))
+        out = [[known[part] for part in parts] for parts in texts]
+        if len(known) > MOST:
+            self.known = {}
         else:
             for part in new:
                 if len(part) > LONGEST:
-                    del self[part]
+                    del known[part]
         return out
