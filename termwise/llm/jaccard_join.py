@@ -35,7 +35,7 @@ from termwise.llm.steps import partitions_for, read, row_key, written
 
 # Documents and characters that one task compares with as many others.
 BLOCK_DOCUMENTS = 1000
-BLOCK_CHARACTERS = 16 << 20
+BLOCK_CHARACTERS = 4 << 20
 _COLUMNS = 4096
 
 # Counters that tell common shingles from rare ones.
@@ -214,45 +214,37 @@ def similar_documents(documents: DataFrame, words: int, percent: int) -> DataFra
     buckets = 4 * partitions_for(documents)
     common = common_shingles(documents, words)
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in in_parts(whole, "text")):
+            sets = [shingle_set(text.as_py(), words) for text in batch["text"]]
+            sizes, nodes = pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["characters"], sizes, nodes], ["row", "doc_id", "characters", "n_shingles", "node"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in in_parts(whole, "text")):
-            sizes, keys, owners, marks = [], [], [], []
-            for text in batch["text"]:
-                shingles = shingle_set(text.as_py(), words)
-                sizes.append(len(shingles))
-                keys.append(set_key(shingles) if len(shingles) else None)
-                if len(shingles):
-                    marks.append(signatures(shingles, percent, common))
-                    owners.append(np.full(len(marks[-1]), keys[-1], np.uint64))
-            none = [None] * len(sizes)
-            names = ["row", "doc_id", "characters", "n_shingles", "node", "bucket", "keys", "nodes", "a", "b"]
-            kinds = [pa.int64()] * 6 + [pa.binary()] * 2 + [pa.int64()] * 2
-            own = [batch["row"], batch["doc_id"], batch["characters"], sizes, keys, *[none] * 5]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) if isinstance(c, list) else c for c, k in zip(own, kinds, strict=True)], names)
-            if marks:
+            sets = [s for text in batch["text"] if len(s := shingle_set(text.as_py(), words))]
+            if sets:
+                marks = [signatures(s, percent, common) for s in sets]
+                owners = np.repeat(np.array([set_key(s) for s in sets], np.uint64), [len(m) for m in marks])
                 # Of each signature only one node goes on; edges join the rest to it.
-                marks, owners, a, b = _edges(np.concatenate(marks), np.concatenate(owners))
+                marks, owners, a, b = _edges(np.concatenate(marks), owners)
                 packed = blocks(marks, buckets, owners)
-                for columns in ({"bucket": packed["bucket"], "keys": packed["keys"], "nodes": packed["values0"]}, {"a": a.astype(np.int64), "b": b.astype(np.int64)}):
-                    size = len(next(iter(columns.values())))
-                    yield pa.RecordBatch.from_arrays([pa.array(columns[n], k) if n in columns else pa.nulls(size, k) for n, k in zip(names, kinds, strict=True)], names)
-
-    signed = written(
-        documents.select(row_key("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), F.length("text").cast("long").alias("characters"), "text").mapInArrow(
-            sign,
-            "row long, doc_id long, characters long, n_shingles long, node long, bucket long, keys binary, nodes binary, a long, b long",
-        ),
-        "signatures",
-    )
+                rest = [b""] * (len(packed) - 1)
+                edges = [pa.array([side.tobytes(), *rest], pa.binary()) for side in (a, b)]
+                yield pa.RecordBatch.from_arrays([packed["bucket"], packed["keys"], packed["values0"], *edges], ["bucket", "keys", "nodes", "a", "b"])
 
     def meet(table: pa.Table) -> pa.Table:
-        _, _, a, b = _edges(unblocked(table, "keys"), unblocked(table, "nodes"))
-        return pa.table({"a": a.astype(np.int64), "b": b.astype(np.int64)})
+        _, _, *met = _edges(unblocked(table, "keys"), unblocked(table, "nodes"))
+        known = (unblocked(table, side) for side in ("a", "b"))
+        return pa.table({name: np.concatenate(sides).astype(np.int64) for name, *sides in zip(("a", "b"), met, known, strict=True)})
 
-    met = signed.filter("bucket IS NOT NULL").select("bucket", "keys", "nodes").groupBy("bucket").applyInArrow(meet, "a long, b long")
-    families = components(met.unionByName(signed.filter("a IS NOT NULL").select("a", "b")))
+    # Signatures take more room than the texts, so they are made for the
+    # exchange and never written.
+    keyed = documents.select(row_key("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), F.length("text").cast("long").alias("characters"), "text")
+    rows = written(keyed.mapInArrow(measure, "row long, doc_id long, characters long, n_shingles long, node long"), "shingle-sets")
+    signed = documents.select("text").mapInArrow(sign, "bucket long, keys binary, nodes binary, a binary, b binary")
+    families = components(signed.groupBy("bucket").applyInArrow(meet, "a long, b long"))
 
-    rows = signed.filter("n_shingles IS NOT NULL").select("row", "doc_id", "characters", "n_shingles", "node")
     nodes = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min("row").alias("row"), F.first("characters").alias("characters"), F.count("*").alias("copies"))
     chosen = written(families.join(nodes, "node").withColumnRenamed("component", "family"), "families")
     sizes = chosen.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("characters") / BLOCK_CHARACTERS)).cast("int").alias("n_blocks"))
