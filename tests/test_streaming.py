@@ -89,6 +89,19 @@ def test_request_stream_equals_batch_answers(spark, odd_dir):
     _same(request_stream.stream_search_requests(spark, d), searching.answer_request_log(spark, d), ["query_id", "rank"])
 
 
+def test_late_requests_are_answered_once(spark, odd_dir):
+    # The newer half of the log comes first, and again with the older half.
+    d = _split_copy(odd_dir, {"search_requests": [("submitted_at", "descending")]}, 2)
+    older = Path(d, "search_requests.parquet", "part-00001.parquet")
+    held = older.rename(Path(d, "held"))
+    first = request_stream.stream_search_requests(spark, d).count()
+    held.rename(older)
+    shutil.copy(older.with_name("part-00000.parquet"), older.with_name("part-00002.parquet"))
+    got = request_stream.stream_search_requests(spark, d)
+    assert 0 < first < got.count()
+    _same(got, searching.answer_request_log(spark, odd_dir), ["query_id", "rank"])
+
+
 def test_hourly_request_counts_equal_batch(spark, odd_dir):
     d = _split_copy(odd_dir, {"search_requests": [("submitted_at", "ascending")]}, 3)
     got = windows.hourly_request_counts_stream(spark, d)
