@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 from plain_model import Index, scan, stop_set
+from pyspark.sql import functions as F
 
+from termwise.operators.clusters import clustered
 from termwise.operators.places import with_places
 from termwise.plans import evaluation
 
@@ -48,7 +50,8 @@ def test_clusters_have_settled(spark, odd_dir, model, k):
     rows = evaluation.document_clusters(spark, odd_dir, k).collect()
     vectors = {d: {t: model.weights[d, t] / model.norm[d] for t in c} for d, c in model.counts.items() if c}
     assert len(rows) == len(vectors) and {r.doc_id for r in rows} == set(vectors)
-    assert {r.cluster for r in rows} == set(range(k))
+    sizes = Counter(r.cluster for r in rows)
+    assert set(sizes) == set(range(k)) and max(sizes.values()) < 0.6 * len(rows)
     centres = defaultdict(Counter)
     for r in rows:
         for t, w in vectors[r.doc_id].items():
@@ -64,3 +67,12 @@ def test_clusters_have_settled(spark, odd_dir, model, k):
     for r in rows:
         cluster_of[frozenset(model.counts[r.doc_id].items())].add(r.cluster)
     assert all(len(c) == 1 for c in cluster_of.values())
+
+
+def test_fewer_documents_than_clusters(spark):
+    rows = [("a", "x", 1), ("b", "x", 1), ("c", "y", 2)]
+    counts = spark.createDataFrame(rows, "doc_id string, term string, n long")
+    weights, norms = counts.withColumn("weight", F.lit(0.5)), counts.select("doc_id", F.lit(0.5).alias("norm"))
+    got = {r.doc_id: (r.cluster, r.similarity) for r in clustered(counts, weights, norms, 4)[0].collect()}
+    assert got["a"] == got["b"] != got["c"] and {s for _, s in got.values()} == {1.0}
+    assert not clustered(counts.limit(0), weights.limit(0), norms.limit(0), 4)[0].count()
