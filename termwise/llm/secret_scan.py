@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
+import string
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -43,10 +45,14 @@ _BASE64_MIN = 16
 _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[A-Za-z0-9+/_-]++)+={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 
-# Characters that wait decoded for one text, and bytes read of one compressed
-# stream.  Texts with a longer stream are marked incomplete; all else in them
-# is still read.
+# Characters that wait decoded for one text, and bytes inflated at once.  A
+# longer stream in base64 is read in blocks.  Streams inside another stream, or
+# in escapes, can grow beyond all proportion to the text: of these only so much
+# is read, and the text is marked incomplete; all else in it is still read.
 MAX_DECODED = 64 << 20
+# Blocks end where no encoded run does, and share so many characters.
+_OVERLAP = 1024
+_ENCODED = string.ascii_letters + string.digits + "+/_=%\\\r\n-"
 
 SPANS = "struct<complete: boolean, layers: int, spans: array<struct<kind: string, start: int, end: int, depth: int>>>"
 
@@ -119,6 +125,32 @@ def _as_text(data: bytes, room: int) -> tuple[str | None, bool]:
         return None, complete
 
 
+def _in_blocks(data: bytes, room: int) -> Iterator[tuple[str, bool]]:
+    """A compressed text in blocks of about ``room`` bytes, and whether each
+    ends between encoded runs."""
+    stream, decoder, text = zlib.decompressobj(wbits=47), codecs.getincrementaldecoder("utf-8")("replace"), ""
+    last = False
+    while not last:
+        try:
+            plain = stream.decompress(data, room)
+        except zlib.error:
+            plain = b""
+        data, last = stream.unconsumed_tail, stream.eof or not plain
+        text += decoder.decode(plain, last)
+        cut = len(text) if last else len(text.rstrip(_ENCODED))
+        yield text[: cut or len(text)], last or cut > 0
+        text = text[max(cut - _OVERLAP, 0) :] if cut else text[-_OVERLAP:]
+
+
+def _texts(data: bytes, room: int) -> Iterator[tuple[str | None, bool]]:
+    """Bytes as text like :func:`_as_text`, but all of a long compressed text."""
+    text, complete = _as_text(data, room)
+    if complete or _compressed(_inflate(data, 3)[0]):
+        yield text, complete
+    else:
+        yield from _in_blocks(data, room)
+
+
 def _escapes(run: str) -> bytes:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be").encode("utf-8")
 
@@ -180,10 +212,11 @@ def _wrapped(text: str, room: int) -> Iterator[tuple[int, int, str, bool]]:
             tries = [(start, end) for start in dict.fromkeys((max(first - 1, used), first)) for end in ends if end - start > 1]
             for start, end in tries:
                 code = "".join(codes[start:end])
-                plain, complete = _as_text(_from_base64(code), room) if len(code) >= _BASE64_MIN else (None, True)
-                if plain:
-                    yield lines[start][0], lines[end - 1][1], plain, complete
-                    after = used = end
+                for plain, complete in _texts(_from_base64(code), room) if len(code) >= _BASE64_MIN else ():
+                    if plain:
+                        yield lines[start][0], lines[end - 1][1], plain, complete
+                        after = used = end
+                if used == end:
                     break
             first = after
 
@@ -206,9 +239,9 @@ def _decoded(layer: _Layer, room: int) -> Iterator[tuple[_Layer | None, bool]]:
         # A line of a longer text was read with it, unless a stream of its own starts there.
         if m.end() <= reach and (m.start() == opened or not _compressed(data)):
             continue
-        plain, complete = _as_text(data, room)
-        if plain:
-            yield _Layer(plain, layer, [(0, m.start(), len(m[0]), False)]), complete
+        for plain, complete in _texts(data, room):
+            if plain:
+                yield _Layer(plain, layer, [(0, m.start(), len(m[0]), False)]), complete
 
 
 def _digest(text: str) -> bytes:

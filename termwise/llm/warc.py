@@ -31,6 +31,11 @@ CHUNK_BYTES = 4 << 10
 # With segments of SEGMENT_BYTES this bounds a file to some 32 MB.
 RECORDS_PER_FILE = 2000
 
+_GZIP = b"\x1f\x8b\x08"
+_READ_BYTES = 64 << 10
+# Stands for the segment number of a record that is broken by itself.
+_BROKEN = -1
+
 _DATE = "2026-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -131,26 +136,50 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     )
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of every record of an archive; gzip members are
-    unpacked first.  Reading stops at a broken record."""
-    while data[:2] == b"\x1f\x8b":
-        out = []
-        while data:
-            member = zlib.decompressobj(wbits=31)
-            out.append(member.decompress(data))
-            data = member.unused_data
-        data = b"".join(out)
-    at = 0
+def _number(text: str | None, digits: int = 18) -> int | None:
+    """A header's number; None where it is none."""
+    return int(text) if text and text.isascii() and text.isdigit() and len(text) <= digits else None
+
+
+def unzipped(data: bytes) -> bytes:
+    """What the gzip members of a file hold.  A damaged member gives what it
+    has up to the damage, and reading goes on at the next one."""
+    out, at = [], 0
+    while 0 <= at < len(data):
+        member, start = zlib.decompressobj(wbits=31), at
+        try:
+            while at < len(data) and not member.eof:
+                out.append(member.decompress(data[at : at + _READ_BYTES]))
+                at = min(at + _READ_BYTES, len(data))
+            at -= len(member.unused_data)
+        except zlib.error:
+            at = data.find(_GZIP, start + 1)
+    return b"".join(out)
+
+
+def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, bool]]:
+    """Headers and block of every record of an archive, and whether the block
+    has its stated length.
+
+    Gzip members are unpacked first.  The block of a record with a wrong or
+    missing length goes up to the next record, so one broken record hides no
+    others.
+    """
+    if data.startswith(_GZIP):
+        data = unzipped(data)
+    following = lambda start: data.find(b"\r\n\r\nWARC/", start)
+    at = 0 if data.startswith(b"WARC/") else following(0) + 4
     while data.startswith(b"WARC/", at):
         end = data.find(b"\r\n\r\n", at)
+        end = len(data) if end < 0 else end
         lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
         headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        size = int(headers.get("content-length", -1))
-        if end < 0 or size < 0 or end + 4 + size > len(data):
-            return
-        yield headers, data[end + 4 : end + 4 + size]
-        at = end + 4 + size + 4
+        size = _number(headers.get("content-length"))
+        intact = size is not None and data.startswith(b"\r\n\r\n", end + 4 + size)
+        after = following(end + 4 + size if intact else end)
+        stop = end + 4 + size if intact else after if after >= 0 else len(data)
+        yield headers, data[end + 4 : stop], intact
+        at = after + 4 if after >= 0 else len(data)
 
 
 def _http_payload(block: bytes) -> tuple[bytes | None, int | None]:
@@ -160,7 +189,7 @@ def _http_payload(block: bytes) -> tuple[bytes | None, int | None]:
     if headers.get(b"transfer-encoding", b"").lower() == b"chunked":
         return unchunked(body), None
     length = headers.get(b"content-length")
-    return body, int(length) if length and length.isdigit() else None
+    return body, _number(length.decode("latin-1")) if length else None
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,11 +197,13 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
             rows = []
-            for headers, block in parse_records(content.as_py()):
+            for headers, block, intact in parse_records(content.as_py()):
                 own, origin = headers.get("warc-record-id", ""), headers.get("warc-segment-origin-id")
-                total = headers.get("warc-segment-total-length")
-                number = int(headers.get("warc-segment-number", 0))
-                rows.append((own, headers.get("warc-type"), origin or own, number, total and int(total), list(headers.items()), block))
+                total = _number(headers.get("warc-segment-total-length"))
+                number = _number(headers.get("warc-segment-number", "0"), 9)
+                if number is None or not (number or intact):
+                    number = _BROKEN
+                rows.append((own, headers.get("warc-type"), origin or own, number, total, list(headers.items()), block))
             for i in range(0, len(rows), 100):
                 columns = list(zip(*rows[i : i + 100], strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "type", "origin", "segment", "total", "headers", "block"])
@@ -206,14 +237,14 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per logical record of the archives at ``path``.
 
-    ``complete`` is false where a segment is missing, the total length or
+    ``complete`` is false where a segment is missing, a length, number or
     digest is off, or the framing is broken.  A revisit has the length and
     digest of the payload it refers to, and no payload of its own.  Only the
     segments of split records are shuffled.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     records = files.mapInArrow(_segments, _RECORD)
-    single = records.filter("segment = 0").select(
+    single = records.filter("segment <= 0").select(
         "origin", "type", "total", "headers", F.array(F.struct("segment", "block")).alias("parts")
     )
     first = F.col("segment") == 1

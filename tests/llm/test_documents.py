@@ -79,7 +79,8 @@ def test_secrets_in_base64_broken_into_lines():
 
 def test_large_layers_hide_no_others(spark):
     hidden = base64.b64encode(SECRET.encode()).decode()
-    bomb = lambda size: base64.b64encode(gzip.compress(b" " * size)).decode()
+    # A stream inside a stream is read up to a limit only.
+    bomb = lambda size: base64.b64encode(gzip.compress(gzip.compress(b" " * size))).decode()
     text = f"{bomb(100_000)} then {hidden}"
     complete, _, spans = secret_scan.scan(text, max_decoded=10_000)
     assert not complete and [s[:3] for s in spans] == [("assign", len(text) - len(hidden), len(text))]
@@ -90,6 +91,20 @@ def test_large_layers_hide_no_others(spark):
     assert {r.doc_id: r.text for r in corpus_pipeline.without_secrets(spark, docs, "").collect()} == {1: "a [secret]", 3: None}
 
 
+def test_long_streams_are_read_whole():
+    # Made-up text around secrets at many places, one of them encoded again.
+    prose = " ".join(f"word{i * 7919 % 9973}" for i in range(300))
+    inner = base64.b64encode(f"{prose[:900]} {SECRET}".encode()).decode()
+    for hidden in (SECRET, inner):
+        for place in range(0, 2000, 97):
+            plain = f"{prose[:place]} {hidden} {prose}"
+            code = base64.b64encode(gzip.compress(plain.encode())).decode()
+            wrapped = "\n".join(code[i : i + 76] for i in range(0, len(code), 76))
+            for text in (code, wrapped):
+                complete, _, spans = secret_scan.scan(text, max_decoded=1500)
+                assert complete and [s[:3] for s in spans] == [("assign", 0, len(text))], (place, spans)
+
+
 def test_open_secrets_and_odd_texts(spark):
     key, digest = "AKIA" + "B2" * 6, "0123456789abcdef" * 2
     rows = [(1, f"{key} Token: short {digest}"), (2, None), (3, ""), (4, "secret=token :abcdefgh1")]

@@ -27,12 +27,35 @@ def test_archives_round_trip(spark):
 
 def test_missing_segment_is_reported(spark):
     records = list(warc.page_records("1", "http://a", b"x" * 5000, hashlib.sha256(b"x" * 5000).hexdigest(), None, 1000))
-    headers = [h for h, _ in warc.parse_records(gzip.compress(b"".join(records[:2])) + gzip.compress(b"".join(records[2:])))]
+    headers = [h for h, _, _ in warc.parse_records(gzip.compress(b"".join(records[:2])) + gzip.compress(b"".join(records[2:])))]
     assert [h.get("warc-segment-number") for h in headers] == ["1", "2", "3", "4", "5", "6"]
     assert warc.unchunked(warc.chunked(b"x" * 5000)) == b"x" * 5000
     assert warc.unchunked(warc.chunked(b"x" * 5000)[:3000]) is None
 
 
+def test_broken_records_hide_no_others(spark):
+    # Archives made up for the test, damaged on purpose.
+    def pages(first, size, segment_bytes=1 << 20):
+        bodies = [str(i).encode() * size for i in range(first, first + 3)]
+        return [list(warc.page_records(str(i), "http://a", b, hashlib.sha256(b).hexdigest(), None, segment_bytes)) for i, b in enumerate(bodies, first)]
+
+    lengths, numbers, members = pages(10, 40), pages(20, 900, 1000), pages(30, 40)
+    lengths[0][0] = lengths[0][0].replace(b"\r\nContent-Length: ", b"\r\nContent-Length: 9", 1)
+    lengths[1][0] = lengths[1][0].replace(b"\r\nContent-Length: ", b"\r\nContent-Length: x", 1)
+    numbers[0][1] = numbers[0][1].replace(b"Segment-Number: 2", b"Segment-Number: two")
+    numbers[1][-1] = numbers[1][-1].replace(b"Total-Length: ", b"Total-Length: -")
+    zipped = [bytearray(gzip.compress(r[0])) for r in members]
+    zipped[1][40:60] = bytes(20)
+    files = [b"".join(r for p in group for r in p) for group in (lengths, numbers)] + [b"".join(zipped)]
+    path = fresh_dir(spark, "test-broken")
+    # The text writer ends each file with the line feed cut here.
+    spark.createDataFrame([(bytearray(f[:-1]),) for f in files[:2]], "value binary").selectExpr("cast(value as string)").write.text(path)
+    got = {r.page: r.complete for r in warc.read_archives(spark, path).collect() if r.page}
+    assert got == {"10": False, "11": False, "12": True, "20": False, "21": False, "22": True}
+    whole = [h["warc-page-id"] for h, _, intact in warc.parse_records(files[2]) if intact]
+    assert whole == ["30", "32"]
+
+
 def test_rules_and_hosts(spark):
     cases = [
         ("HTTP://Blog.A.ORG/x?y", "blog.a.org", "/x", "org/", "allow"),
