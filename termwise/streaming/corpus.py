@@ -15,13 +15,16 @@ so it never overwrites files it is reading.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.operators.analysis import stem_dictionary
 from termwise.operators.changes import dedupe_changes, file_name_of, latest_per_path, quarantined_events, valid_events
-from termwise.plans.index import kept_token_counts, token_count_rows
+from termwise.plans.index import SavedIndex, kept_token_counts, token_count_rows
 from termwise.plans.indexing import corpus_index
 from termwise.session import materialize
 from termwise.sources import tables
@@ -29,6 +32,8 @@ from termwise.sources.corpus import normalize_folder
 from termwise.streaming.runner import read_stream, run_to_end, stream_home
 
 BUCKETS = 16
+# Documents in one slice of a snapshot; a micro-batch reads whole slices.
+SLICE_DOCUMENTS = 50_000
 CORPUS_COLUMNS = ["path", "file_name", "size_bytes", "modified_at", "content"]
 
 
@@ -152,28 +157,74 @@ def _terms_of_puts(latest: DataFrame, idx, folder: str, scratch: str) -> DataFra
     )
 
 
-def _listed_state(idx, paths: DataFrame, folder: str) -> DataFrame:
-    """State of paths as the listing left them: term sets from the index."""
-    listed = (
-        idx.counts.select(F.concat(F.lit(folder), F.col("doc_id")).alias("path"), "term")
-        .join(paths, "path", "left_semi")
-        .groupBy("path")
-        .agg(F.collect_list("term").alias("terms"))
-    )
-    return (
-        idx.documents.select(F.concat(F.lit(folder), F.col("doc_id")).alias("path"))
-        .join(paths, "path", "left_semi")
-        .join(listed, "path", "left")
-        .select(
-            "path",
-            F.lit(None).cast("timestamp").alias("stamp_at"),
-            F.lit(None).cast("bigint").alias("stamp_id"),
-            F.lit(True).alias("counted"),
-            F.coalesce("terms", _no_terms()).alias("terms"),
-        )
+def _listed_state(idx, folder: str, paths: DataFrame | None = None) -> DataFrame:
+    """State of ``paths`` (by default all) as the listing left them: term sets
+    from the index."""
+    documents = idx.documents.select(F.concat(F.lit(folder), F.col("doc_id")).alias("path"))
+    terms = idx.counts.select(F.concat(F.lit(folder), F.col("doc_id")).alias("path"), "term")
+    if paths is not None:
+        documents, terms = documents.join(paths, "path", "left_semi"), terms.join(paths, "path", "left_semi")
+    listed = terms.groupBy("path").agg(F.collect_list("term").alias("terms"))
+    return documents.join(listed, "path", "left").select(
+        "path",
+        F.lit(None).cast("timestamp").alias("stamp_at"),
+        F.lit(None).cast("bigint").alias("stamp_id"),
+        F.lit(True).alias("counted"),
+        F.coalesce("terms", _no_terms()).alias("terms"),
     )
 
 
+@dataclass(frozen=True)
+class TermState:
+    """Where the stream's term sets and document frequencies stand.
+
+    ``logs`` is the folder of everything kept since the last snapshot; under
+    it lie ``state`` and ``delta``.  What came before is in the snapshot
+    (``documents`` in ``slices`` slices, and ``df``), or in the saved index
+    where there is none yet.
+    """
+
+    idx: SavedIndex
+    logs: str
+    slices: int | None = None
+
+    @classmethod
+    def latest(cls, spark: SparkSession, idx: SavedIndex, home: str) -> TermState:
+        """The state from the newest complete snapshot on."""
+        done = _read_text_or_none(spark, f"{home}/snapshots/*/complete")
+        if done is None:
+            return cls(idx, home)
+        newest = done.select("value", F.col("_metadata.file_path").alias("file")).orderBy(F.col("file").desc()).first()
+        return cls(idx, newest.file.rsplit("/complete/", 1)[0], int(newest.value))
+
+    def before(self, paths: DataFrame | None = None) -> DataFrame:
+        """State of ``paths`` (by default all) before the newer log entries."""
+        folder = normalize_folder(self.idx.settings.folder)
+        if self.slices is None:
+            return _listed_state(self.idx, folder, paths)
+        documents = self.idx.spark.read.parquet(f"{self.logs}/documents")
+        if paths is not None:
+            touched = [r[0] for r in paths.select(_slice(self.slices)).distinct().collect()]
+            documents = documents.filter(F.col("slice").isin(touched)).join(paths, "path", "left_semi")
+        return documents.drop("slice")
+
+    def frequencies(self) -> DataFrame:
+        """``term, df`` before the newer log entries."""
+        terms = self.idx.terms if self.slices is None else self.idx.spark.read.parquet(f"{self.logs}/df")
+        return terms.select("term", "df")
+
+
+def _slice(slices: int) -> Column:
+    return F.pmod(F.xxhash64("path"), F.lit(slices)).cast("int").alias("slice")
+
+
+def _read_text_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.text(path)
+    except AnalysisException:
+        return None
+
+
 def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequencies kept current from the change feed.
 
@@ -185,12 +236,14 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
     keeps its previous version and the id of the batch that wrote it, so a
     batch replayed after a failure (even one that had rewritten some
     buckets) recovers the state it started from and logs the same changes.
-    The result is the listing's df plus all logged changes.
+    The result is the listing's df plus all logged changes; after
+    :func:`index_compaction`, that of the snapshot plus newer changes.
     """
     idx = corpus_index(spark, tables_dir)
     folder = normalize_folder(idx.settings.folder)
     home = stream_home(spark, "document-frequency", tables_dir)
-    table = f"{home}/state"
+    kept = TermState.latest(spark, idx, home)
+    table = f"{kept.logs}/state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         scratch = f"{home}/scratch/batch_id={batch_id}"
@@ -204,7 +257,7 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
         current = None if state is None else materialize(state.filter(F.col("bucket").isin(buckets)), "current", scratch)
 
         # State each path had before this batch.
-        listed = _listed_state(idx, paths, folder)
+        listed = kept.before(paths)
         if current is None:
             prior = listed
         else:
@@ -240,7 +293,7 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
         plus = changed.filter("counted").select(F.explode("terms").alias("term"), F.lit(1).alias("delta"))
         minus.unionByName(plus).groupBy("term").agg(F.sum("delta").cast("bigint").alias("delta")).write.mode(
             "overwrite"
-        ).parquet(f"{home}/delta/batch_id={batch_id}")
+        ).parquet(f"{kept.logs}/delta/batch_id={batch_id}")
 
         rows = changed if current is None else changed.unionByName(
             current.join(changed.select("path"), "path", "left_anti").select(*changed.columns)
@@ -249,8 +302,42 @@ def stream_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
         _dynamic_overwrite(spark.read.parquet(f"{scratch}/merged"), table)
 
     run_to_end(_feed(spark, tables_dir).writeStream.foreachBatch(apply), f"{home}/cp")
-    base = idx.terms.select("term", F.col("df").alias("delta"))
-    deltas = _read_or_none(spark, f"{home}/delta")
+    base = kept.frequencies().withColumnRenamed("df", "delta")
+    deltas = _read_or_none(spark, f"{kept.logs}/delta")
     if deltas is not None:
         base = base.unionByName(deltas.select("term", "delta"))
     return base.groupBy("term").agg(F.sum("delta").cast("bigint").alias("df")).filter(F.col("df") > 0)
+
+
+def index_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the change feed to its end, then replace the logs of
+    :func:`stream_document_frequency` by one snapshot: every current
+    document's terms, with their document frequencies.
+
+    The snapshot also keeps the stamp of each file's last event, deleted files
+    included, so a late event never overrides a newer one.  It counts once its
+    last file is written; until then the stream goes on from the older logs.
+    These are never read again and may be removed.  Without newer changes the
+    last snapshot stays.
+    """
+    stream_document_frequency(spark, tables_dir)
+    idx = corpus_index(spark, tables_dir)
+    home = stream_home(spark, "document-frequency", tables_dir)
+    kept = TermState.latest(spark, idx, home)
+    newer = _read_or_none(spark, f"{kept.logs}/state")
+    if kept.slices is None or newer is not None:
+        documents = kept.before()
+        if newer is not None:
+            documents = documents.join(newer.select("path"), "path", "left_anti").unionByName(newer.select(*documents.columns))
+        stamp = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
+        target = f"{home}/snapshots/{stamp}-{uuid.uuid4().hex[:8]}"
+        slices = 1 + documents.count() // SLICE_DOCUMENTS
+        sliced = documents.withColumn("slice", _slice(slices))
+        sliced.repartition("slice").write.partitionBy("slice").parquet(f"{target}/documents")
+        terms = spark.read.parquet(f"{target}/documents").select(F.explode("terms").alias("term"))
+        terms.groupBy("term").agg(F.count("*").alias("df")).write.parquet(f"{target}/df")
+        spark.createDataFrame([(str(slices),)], "value string").coalesce(1).write.text(f"{target}/complete")
+        kept = TermState(idx, target, slices)
+    folder = normalize_folder(idx.settings.folder)
+    doc_id = F.substring("path", len(folder) + 1, 1 << 30).alias("doc_id")
+    return kept.before().select(doc_id, F.explode("terms").alias("term")).join(kept.frequencies(), "term").select("doc_id", "term", "df")

@@ -89,6 +89,23 @@ def test_request_stream_equals_batch_answers(spark, odd_dir):
     _same(request_stream.stream_search_requests(spark, d), searching.answer_request_log(spark, d), ["query_id", "rank"])
 
 
+def test_stream_goes_on_from_a_snapshot(spark, odd_dir):
+    # The newer half of the feed comes first, so that the older half, read
+    # after the first snapshot, has events of files overwritten or deleted since.
+    d = _split_copy(odd_dir, {"corpus_changes": [("arrived_at", "descending")]}, 2)
+    older = Path(d, "corpus_changes.parquet", "part-00001.parquet")
+    held = older.rename(Path(d, "held"))
+    first = corpus_stream.index_compaction(spark, d).count()
+    held.rename(older)
+    current = changes.refreshed_index(spark, odd_dir)
+    _same(corpus_stream.stream_document_frequency(spark, d), current.terms.select("term", "df"), ["term"])
+    want = current.counts.join(current.terms, "term").select("doc_id", "term", "df")
+    got = corpus_stream.index_compaction(spark, d)
+    assert first not in (0, got.count())
+    _same(got, want, ["doc_id", "term"])
+    _same(corpus_stream.index_compaction(spark, d), want, ["doc_id", "term"])
+
+
 def test_late_requests_are_answered_once(spark, odd_dir):
     # The newer half of the log comes first, and again with the older half.
     d = _split_copy(odd_dir, {"search_requests": [("submitted_at", "descending")]}, 2)
