@@ -34,6 +34,9 @@ from termwise.llm.hashing import in_parts
 from termwise.llm.remembered import Remembered
 from termwise.llm.steps import read, written
 
+# Words whose ids are kept; with both kinds of ids each takes about 600 bytes.
+KEPT_WORDS = 400_000
+
 # Ends that one piece merges.
 PIECE_ENDS = 1 << 16
 _BATCH_BYTES = 2 << 20
@@ -72,7 +75,7 @@ class TokenizerPair:
         self.a.encode_special_tokens = True
         self.a_bytes, self.b_bytes = byte_level_entries(byte_level), piece_entries(self.b)
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in entries], np.int64) for entries in (self.a_bytes, self.b_bytes))
-        self.parts = Remembered(self.exactly)
+        self.parts = Remembered(self.exactly, KEPT_WORDS)
 
     def exactly(self, spaced: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
         """Both lists of ids for texts that start with a space; None where
