@@ -56,6 +56,7 @@ def test_every_score_and_the_number_of_candidates(case):
 # Jobs that must not make a row per query, document and shared term.
 JOBS = [
     searching.score_breakdown,
+    searching.candidate_documents,
 ]
 
 
