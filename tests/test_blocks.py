@@ -57,6 +57,7 @@ def test_every_score_and_the_number_of_candidates(case):
 JOBS = [
     searching.score_breakdown,
     searching.candidate_documents,
+    searching.search_explain_plan,
 ]
 
 
