@@ -58,6 +58,7 @@ JOBS = [
     searching.score_breakdown,
     searching.candidate_documents,
     searching.search_explain_plan,
+    searching.answer_request_log,
 ]
 
 
