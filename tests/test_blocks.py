@@ -59,6 +59,7 @@ JOBS = [
     searching.candidate_documents,
     searching.search_explain_plan,
     searching.answer_request_log,
+    searching.search,
 ]
 
 
