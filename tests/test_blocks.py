@@ -60,6 +60,7 @@ JOBS = [
     searching.search_explain_plan,
     searching.answer_request_log,
     searching.search,
+    searching.search_cosine,
 ]
 
 
