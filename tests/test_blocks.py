@@ -61,6 +61,7 @@ JOBS = [
     searching.answer_request_log,
     searching.search,
     searching.search_cosine,
+    searching.search_ignore_unknown,
 ]
 
 
