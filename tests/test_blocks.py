@@ -62,6 +62,7 @@ JOBS = [
     searching.search,
     searching.search_cosine,
     searching.search_ignore_unknown,
+    searching.rank_top_k,
 ]
 
 
