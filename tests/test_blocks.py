@@ -63,6 +63,7 @@ JOBS = [
     searching.search_cosine,
     searching.search_ignore_unknown,
     searching.rank_top_k,
+    searching.result_snippets,
 ]
 
 
