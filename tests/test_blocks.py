@@ -64,6 +64,7 @@ JOBS = [
     searching.search_ignore_unknown,
     searching.rank_top_k,
     searching.result_snippets,
+    changes.search_current_corpus,
 ]
 
 
