@@ -65,6 +65,7 @@ JOBS = [
     searching.rank_top_k,
     searching.result_snippets,
     changes.search_current_corpus,
+    stream_search_requests,
 ]
 
 
