@@ -66,6 +66,7 @@ JOBS = [
     searching.result_snippets,
     changes.search_current_corpus,
     stream_search_requests,
+    searching.top_documents_served,
 ]
 
 
