@@ -67,6 +67,7 @@ JOBS = [
     changes.search_current_corpus,
     stream_search_requests,
     searching.top_documents_served,
+    searching.cosine_score,
 ]
 
 
