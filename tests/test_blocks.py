@@ -68,6 +68,7 @@ JOBS = [
     stream_search_requests,
     searching.top_documents_served,
     searching.cosine_score,
+    searching.overlap_score,
 ]
 
 
