@@ -8,7 +8,7 @@ from test_golden import QUERIES, _write_tables
 
 from termwise.operators import blocks
 from termwise.operators import retrieval as rt
-from termwise.plans import changes, searching
+from termwise.plans import changes, evaluation, searching
 from termwise.streaming.requests import stream_search_requests
 
 
@@ -69,6 +69,7 @@ JOBS = [
     searching.top_documents_served,
     searching.cosine_score,
     searching.overlap_score,
+    evaluation.known_item_evaluation,
 ]
 
 
