@@ -76,6 +76,35 @@ def test_similar_sets_share_a_signature(share):
     assert similar > 1000
 
 
+def test_large_families_are_divided_into_similar_sets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
+    rng, sets = np.random.default_rng(5), []
+    for size in [3, 9, 40, 300, 3000] * 12:
+        base = rng.integers(0, 1 << 64, size, dtype=np.uint64)
+        sets += [np.unique(base), np.unique(np.concatenate([base[size // 10 :], rng.integers(0, 1 << 64, size // 20, dtype=np.uint64)]))]
+    # One family, as if signatures had chained all sets together, and a small one.
+    rows = [(i // 119, i, 10, *jaccard_join.part_marks(s, 80)) for i, s in enumerate(sets)]
+    schema = "family long, node long, characters long, band int, marks binary, next_marks binary"
+    family = {r.node: r.family for r in jaccard_join.divided(spark.createDataFrame(rows, schema), 80).collect()}
+    assert family.pop(119) == 1
+    similar = lambda a, b: 5 * len(np.intersect1d(a, b)) >= 4 * len(np.union1d(a, b))
+    pairs = [i for i in range(0, 118, 2) if similar(sets[i], sets[i + 1])]
+    assert len(pairs) > 40 and all(family[i] == family[i + 1] for i in pairs)
+    assert max(Counter(family.values()).values()) < 16
+
+
+def test_similar_documents_in_many_blocks(spark, monkeypatch):
+    rng, texts = np.random.default_rng(6), []
+    for i in range(60):
+        words = [f"made{n}" for n in rng.integers(0, 4000, 20 + 5 * i)]
+        texts += [" ".join(words), " ".join([*words[:-1], "up"]), " ".join([*words[: len(words) // 2], *texts[:1]])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").cache()
+    whole = sorted(tuple(r)[1:3] + tuple(r)[4:] for r in jaccard_join.similar_documents(documents, 4, 80).collect())
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 1)
+    assert sorted(tuple(r)[1:3] + tuple(r)[4:] for r in jaccard_join.similar_documents(documents, 4, 80).collect()) == whole
+    assert sum(r[-1] for r in whole) >= 100
+
+
 def test_empty_tables(no_documents):
     assert substring_dedup.without_repeats(no_documents).collect() == []
     assert suffix_dedup.without_repeats(no_documents).collect() == []
