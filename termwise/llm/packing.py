@@ -4,8 +4,8 @@ Documents are cut into pieces of at most the sequence length.  Pieces are
 dealt to random groups, and every group packs its own by first-fit
 decreasing: longest first, each into the first sequence with room.  A
 tournament tree over the room left in each sequence finds that one in
-logarithmic time.  Spark sorts the pieces, so a task holds only the tree and
-the current batch, never a group's tokens.
+logarithmic time.  Spark sorts the pieces and hands only their lengths to the
+packing, so a Python worker holds the tree and never any tokens.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termwise.llm.hashing import in_parts
 from termwise.llm.steps import partitions_for, read, row_key
 
 SEQUENCE_LENGTH = 2048
 END_OF_TEXT = 1
 GROUP_DOCUMENTS = 20_000
+# Text encoded at a time.
+BATCH_BYTES = 2 << 20
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -90,7 +93,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENC
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_tokenizer(tokenizer)
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, "text", BATCH_BYTES)):
             rows: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
@@ -112,22 +115,25 @@ def pack(pieces: DataFrame, groups: int, length: int = SEQUENCE_LENGTH) -> DataF
     a repeated run gives the same sequences.
     """
 
-    def first_fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_fit(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         group, tree = None, None
-        for batch in batches:
-            sequences, offsets = np.empty(len(batch), np.int64), np.empty(len(batch), np.int64)
-            for i, (g, n) in enumerate(zip(batch["pack_group"], batch["length"], strict=True)):
+        for dealt, lengths in batches:
+            sequences, offsets = np.empty(len(dealt), np.int64), np.empty(len(dealt), np.int64)
+            for i, (g, n) in enumerate(zip(dealt, lengths, strict=True)):
                 if g != group:
                     group, tree = g, Tournament(length)
                 sequence, offsets[i] = tree.place(n)
                 sequences[i] = sequence * groups + g
-            yield batch.drop(columns="pack_group").assign(sequence_id=sequences, offset=offsets)
+            yield pd.DataFrame({"sequence_id": sequences, "offset": offsets})
 
+    # Where a piece goes depends on those before it, so Spark must keep their order.
+    place = F.pandas_udf(first_fit, "sequence_id long, offset long").asNondeterministic()
     dealt = pieces.withColumn("pack_group", F.pmod(row_key("doc_id", "start", "ids"), F.lit(groups)).cast("long"))
     return (
         dealt.repartition(partitions_for(pieces), "pack_group")
         .sortWithinPartitions("pack_group", F.desc("length"), "doc_id", "start")
-        .mapInPandas(first_fit, f"{PIECE}, sequence_id long, offset long")
+        .withColumn("place", place("pack_group", "length"))
+        .select(*pieces.columns, "place.sequence_id", "place.offset")
     )
 
 

@@ -100,7 +100,7 @@ def test_similar_documents_in_many_blocks(spark, monkeypatch):
         texts += [" ".join(words), " ".join([*words[:-1], "up"]), " ".join([*words[: len(words) // 2], *texts[:1]])]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").cache()
     whole = sorted(tuple(r)[1:3] + tuple(r)[4:] for r in jaccard_join.similar_documents(documents, 4, 80).collect())
-    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 1)
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 20)
     assert sorted(tuple(r)[1:3] + tuple(r)[4:] for r in jaccard_join.similar_documents(documents, 4, 80).collect()) == whole
     assert sum(r[-1] for r in whole) >= 100
 

@@ -32,6 +32,12 @@ def test_packing_keeps_every_token_once(odd_documents, odd_texts, tokenizer):
         assert at <= packing.SEQUENCE_LENGTH
 
 
+def test_packing_hands_only_lengths_to_python(odd_documents, tokenizer):
+    pieces = packing.tokenised_pieces(odd_documents, tokenizer)
+    plan = packing.pack(pieces, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "first_fit(pack_group#" in plan and "MapInPandas" not in plan
+
+
 def test_first_fit_takes_the_leftmost_sequence_with_room():
     rng, tree, room = np.random.default_rng(1), packing.Tournament(100), []
     for length in rng.integers(1, 101, 500).tolist():
