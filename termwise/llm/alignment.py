@@ -35,7 +35,8 @@ from termwise.llm.remembered import Remembered
 from termwise.llm.steps import read, written
 
 # Words whose ids are kept; with both kinds of ids each takes about 600 bytes.
-KEPT_WORDS = 400_000
+# A batch of texts has some 50,000, and those that recur most are in every one.
+KEPT_WORDS = 150_000
 
 # Ends that one piece merges.
 PIECE_ENDS = 1 << 16
@@ -204,7 +205,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """``link, n``: how often the corpus links the same two ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, "links", _BATCH_BYTES)):
             counted = np.unique(np.frombuffer(b"".join(batch["links"].to_pylist()), np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([*map(pa.array, counted)], ["link", "n"])
 
@@ -228,7 +229,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     columns = [c for c in aligned.columns if c != "links"]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_parts(whole, "links", _BATCH_BYTES)):
             links = batch["links"].to_pylist()
             place = np.searchsorted(known, np.frombuffer(b"".join(links), np.int64))
             ends = np.cumsum([len(x) // 8 for x in links])

@@ -76,3 +76,10 @@ def test_documents_equal_a_plain_merge(spark, odd_documents, odd_texts, files):
 
 def test_no_documents_give_no_rows(no_documents, files):
     assert alignment.with_link_counts(alignment.alignments(no_documents, *files)).collect() == []
+
+
+def test_counts_do_not_depend_on_how_links_are_cut(spark, odd_documents, files, monkeypatch):
+    aligned = written(alignment.alignments(odd_documents, *files), "test-alignment")
+    whole = sorted(map(str, alignment.with_link_counts(aligned).collect()))
+    monkeypatch.setattr(alignment, "_BATCH_BYTES", 64)
+    assert sorted(map(str, alignment.with_link_counts(aligned).collect())) == whole
