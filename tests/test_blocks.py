@@ -3,6 +3,7 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from test_golden import QUERIES, _write_tables
 
@@ -53,6 +54,19 @@ def test_every_score_and_the_number_of_candidates(case):
     assert {r.qkey: r.candidates for r in rt.candidate_counts(queries, weights).collect()} == {q: len(row) for q, row in scores.items()}
 
 
+def test_candidates_of_common_and_rare_terms(spark, monkeypatch):
+    rng = random.Random(8)
+    monkeypatch.setattr(blocks, "BLOCK_DOCUMENTS", 300)
+    # Terms from very common to rare, so that both ways to keep them occur.
+    held = {f"d{i:03}": {t for t in range(12) if rng.random() < 0.7 ** (t + 1)} for i in range(400)}
+    asked = {q: set(rng.sample(range(12), rng.randint(1, 4))) for q in range(40)}
+    weights = spark.createDataFrame([(d, str(t), 1.0) for d, row in held.items() for t in row], "doc_id string, term string, weight double")
+    queries = spark.createDataFrame([(q, str(t)) for q, row in asked.items() for t in row], "qkey long, term string")
+    found = {r.qkey: r.candidates for r in rt.candidate_counts(queries, weights).collect()}
+    expected = {q: sum(1 for row in held.values() if row & terms) for q, terms in asked.items()}
+    assert found == {q: n for q, n in expected.items() if n}
+
+
 # Jobs that must not make a row per query, document and shared term.
 JOBS = [
     searching.score_breakdown,
@@ -73,6 +87,14 @@ JOBS = [
 ]
 
 
+def test_documents_with_any_term_are_counted_as_bits():
+    terms = pa.array([[{"t": t, "w": 1.0} for t in range(5) if i % (t * t * 9 + 1) == 0] for i in range(700)])
+    holders = blocks.Holders(terms, None)
+    assert set(holders.common) == {0, 1, 2} and set(holders.rare) == {3, 4}
+    for asked in ([0], [1], [3, 4], [1, 3, 9], [2, 4]):
+        assert holders.met(asked, None) == sum(any(i % (t * t * 9 + 1) == 0 for t in asked if t < 5) for i in range(700))
+
+
 @pytest.fixture(scope="module")
 def folder():
     return _write_tables(QUERIES)
