@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwise.operators.sizing import spread_by
+
 MOST_EDITS = 2
 
 
@@ -53,10 +55,12 @@ def closest_words(asked: DataFrame, known: DataFrame) -> DataFrame:
     Ties go to the larger ``df``, then to the first word.  Words of ``asked``
     are distinct; an edit adds, drops or replaces one character.
     """
-    left = asked.select("word", F.explode(_asked_keys(F.col("word"))).alias("key"))
-    right = known.select(F.col("word").alias("suggestion"), "df", F.explode(_known_keys(F.col("word"))).alias("key"))
+    left = spread_by(asked, "word").select("word", F.explode(_asked_keys(F.col("word"))).alias("key"))
+    right = spread_by(known, "word").select(F.col("word").alias("suggestion"), "df", F.explode(_known_keys(F.col("word"))).alias("key"))
     near = F.levenshtein("word", "suggestion", MOST_EDITS)
-    pairs = left.join(right, "key").select("word", "suggestion", "df", near.alias("distance")).filter(F.col("distance") >= 0)
+    # A few bytes of a word give a hundred keys, so a table that looks small enough
+    # to be broadcast is not: both sides are shuffled.
+    pairs = left.join(right.hint("merge"), "key").select("word", "suggestion", "df", near.alias("distance")).filter(F.col("distance") >= 0)
     best = pairs.groupBy("word").agg(F.min(F.struct("distance", (-F.col("df")).alias("less"), "suggestion")).alias("best"))
     return best.select("word", "best.suggestion", "best.distance")
 

@@ -40,6 +40,13 @@ def test_closest_words_of_every_kind(spark):
     assert {r.word: (r.distance, r.suggestion) for r in got.collect()} == closest(asked, known)
 
 
+def test_keys_of_words_are_never_broadcast(spark):
+    asked, known = (spark.range(20).selectExpr("concat('word', id) AS word", "id AS df") for _ in range(2))
+    found = closest_words(asked.select("word"), known)
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spelling_suggestions(spark, odd_dir, odd):
     _, model, requests = odd
     known = {token: model.df[term] for token, term in model.dictionary.items()}
