@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from termwise.operators import changes as ch
 from termwise.plans import incremental
 from termwise.plans import index as ix
 from termwise.session import fresh_dir
@@ -32,3 +33,15 @@ def test_an_update_merges_the_changes_once(spark):
     rebuilt = ix.build_index(spark, after, stop, fresh_dir(spark, "index"))
     rows = lambda index: sorted((r.doc_id, r.term, r.n, round(r.weight, 12)) for r in index.weights.collect())
     assert rows(updated) == rows(rebuilt)
+
+
+def test_current_files_move_the_content_of_changes_once(spark):
+    moved = "corpus/0.txt"
+    event = lambda i, text: (i, moved, "put", bytearray(text, "ascii"))
+    events = spark.createDataFrame([event(1, "old"), event(2, "new"), event(2, "new")], "change_id long, path string, op string, content binary")
+    events = events.select("*", F.timestamp_seconds("change_id").alias("changed_at"), F.timestamp_seconds("change_id").alias("arrived_at"))
+    current = ch.refresh(_listing(spark, ["first", "second"]), events)
+    assert sorted((r.path, bytes(r.content)) for r in current.collect()) == [(moved, b"new"), ("corpus/1.txt", b"second")]
+    plan = ch.latest_per_path(ch.valid_events(events))._jdf.queryExecution().executedPlan().toString()
+    whole = current._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Exchange") == 1 and whole.count("Aggregate") == 1
