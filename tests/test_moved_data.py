@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from termwise.operators import changes as ch
+from termwise.operators.analysis import stop_word_set
 from termwise.plans import incremental
 from termwise.plans import index as ix
 from termwise.session import fresh_dir
@@ -45,3 +46,11 @@ def test_current_files_move_the_content_of_changes_once(spark):
     plan = ch.latest_per_path(ch.valid_events(events))._jdf.queryExecution().executedPlan().toString()
     whole = current._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Exchange") == 1 and whole.count("Aggregate") == 1
+
+
+def test_stop_words_are_looked_up_once_per_distinct_token(spark):
+    docs = spark.createDataFrame([("a", bytearray(b"The hen, the HEN"), 16), ("b", bytearray(b""), 0)], "doc_id string, content binary, size_bytes long")
+    counts = ix.token_count_rows(docs, stop_word_set(spark.createDataFrame([("the",)], "word string")))
+    assert sorted(map(tuple, counts.collect()), key=str) == [("a", "hen", False, 2, 16), ("a", "the", True, 2, 16), ("b", None, False, 0, 0)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
