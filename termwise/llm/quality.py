@@ -30,6 +30,8 @@ UNLABELLED = 4000
 ROUNDS = 3
 SURE = 0.98
 KEEP_FROM = 0.5
+# Text whose features are held at a time; they take several times its size.
+BATCH_BYTES = 2 << 20
 
 # How many standard errors apart a feature's shares in the two classes must be.
 _TELLING = 4.0
@@ -202,7 +204,7 @@ def scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
     models = documents.sparkSession.sparkContext.broadcast(train(documents, labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in in_parts(whole, "text")):
+        for batch in (part for whole in batches for part in in_parts(whole, "text", BATCH_BYTES)):
             views = [Rows(view) for view in _views(batch)]
             found = np.ones(len(batch))
             for model in models.value:
